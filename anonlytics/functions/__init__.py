@@ -13,6 +13,8 @@ from anonlytics.functions.persons import (
     is_provider,
     parse_birth_date,
     utc_day,
+    with_age,
+    with_birth_date,
 )
 
 __all__ = [
@@ -28,4 +30,6 @@ __all__ = [
     "is_provider",
     "parse_birth_date",
     "utc_day",
+    "with_age",
+    "with_birth_date",
 ]

@@ -8,14 +8,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from anonlytics.settings import DEFAULT_AS_OF
 
-# A birth date is accepted only as yyyy-M-d: four-digit year, one- or two-digit
-# month and day, nothing before or after.
-DATE_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+# A birth date is accepted only as yyyy-M-d: four-digit year (not 0000), one- or
+# two-digit month and day, nothing before or after.
+DATE_SHAPE = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
 # Label of the first age band; every later band is '[<10d+1>-<10d+10>]'.
 FIRST_BAND = "[01-10]"
@@ -52,20 +52,19 @@ def country_key(country: Column | str) -> Column:
 def parse_birth_date(text: Column | str) -> Column:
     """A DATE for text shaped yyyy-M-d that names a real calendar date, else NULL."""
     t = _col(text)
-    d = F.try_to_date(t, "yyyy-M-d")
-    return F.when(t.rlike(DATE_SHAPE) & (F.year(d) >= 1), d)
+    return F.when(t.rlike(DATE_SHAPE), F.try_to_date(t, "yyyy-M-d"))
 
 
 def age_on(birth: Column, as_of: dt.date = DEFAULT_AS_OF) -> Column:
     """Completed years from a DATE to ``as_of``; NULL for NULL or a date after as_of.
 
-    A 29 February birthday ages on 1 March in common years, because month and day
-    are compared as a pair.
+    Both dates are read as yyyymmdd numbers, whose difference divided by 10000
+    counts completed years: a 29 February birthday ages on 1 March in common years.
     """
-    as_of_md = as_of.month * 100 + as_of.day
-    birth_md = F.month(birth) * 100 + F.dayofmonth(birth)
-    years = F.lit(as_of.year) - F.year(birth) - F.when(birth_md > as_of_md, 1).otherwise(0)
-    return F.when(birth <= F.lit(as_of), years.cast("int"))
+    as_of_num = as_of.year * 10000 + as_of.month * 100 + as_of.day
+    birth_num = F.year(birth) * 10000 + F.month(birth) * 100 + F.dayofmonth(birth)
+    years = F.floor((F.lit(as_of_num) - birth_num) / 10000).cast("int")
+    return F.when(birth <= F.lit(as_of), years)
 
 
 def age_years(birthday: Column | str, as_of: dt.date = DEFAULT_AS_OF) -> Column:
@@ -74,13 +73,9 @@ def age_years(birthday: Column | str, as_of: dt.date = DEFAULT_AS_OF) -> Column:
 
 
 def band_of_age(age: Column) -> Column:
-    """Ten-year band label: 0-10 give '[01-10]', 11-20 '[11-20]', 61 '[61-70]', ..."""
-    d = F.floor((age - 1) / 10).cast("int")
-    return (
-        F.when(age.isNull() | (age < 0), F.lit(None).cast("string"))
-        .when(age <= 10, F.lit(FIRST_BAND))
-        .otherwise(F.format_string("[%d-%d]", d * 10 + 1, d * 10 + 10))
-    )
+    """Ten-year band label: 0-10 give '[01-10]', 11-20 '[11-20]', 61 '[61-70]', ...; NULL for NULL."""
+    low = F.floor((age - 1) / 10).cast("int") * 10 + 1
+    return F.when(age <= 10, F.lit(FIRST_BAND)).when(age > 10, F.format_string("[%d-%d]", low, low + 9))
 
 
 def age_band(birthday: Column | str, as_of: dt.date = DEFAULT_AS_OF) -> Column:
@@ -105,6 +100,23 @@ def birthday_verdict(birthday: Column | str, as_of: dt.date = DEFAULT_AS_OF) ->
     )
 
 
+def with_birth_date(df: DataFrame, birthday: str = "birthday", name: str = "__birth") -> DataFrame:
+    """Adds the parsed birth date as a column of its own.
+
+    Rules that use the date several times then read a column: Catalyst keeps an
+    expensive expression that is referenced more than once in its own projection
+    instead of inlining it, so the text is matched and parsed once per row.
+    """
+    return df.withColumn(name, parse_birth_date(F.col(birthday)))
+
+
+def with_age(df: DataFrame, birthday: str = "birthday", as_of: dt.date = DEFAULT_AS_OF,
+             name: str = "__age") -> DataFrame:
+    """Adds the age in completed years (NULL when the birthday is missing, invalid or future)."""
+    staged = with_birth_date(df, birthday, "__birth")
+    return staged.withColumn(name, age_on(F.col("__birth"), as_of)).drop("__birth")
+
+
 def utc_day(ts: Column | str) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
     micros_per_day = 86_400_000_000

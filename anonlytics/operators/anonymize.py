@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from anonlytics.functions.persons import age_band, email_domain
+from anonlytics.functions.persons import age_band, band_of_age, email_domain, with_age
 from anonlytics.settings import DEFAULT_AS_OF
 
 # The nine identifying fields overwritten with MASK.
@@ -89,7 +89,8 @@ def _has_struct(dtype: T.DataType) -> bool:
 
 
 def _rewrite_fields(
-    fields: list[tuple[str, Column, T.DataType]], policy: Policy, as_of: dt.date
+    fields: list[tuple[str, Column, T.DataType]], policy: Policy, as_of: dt.date,
+    birthday_band: Column | None = None,
 ) -> list[tuple[str, Column]]:
     out: list[tuple[str, Column]] = []
     seen: set[str] = set()
@@ -101,7 +102,8 @@ def _rewrite_fields(
         elif policy.email_field is not None and name == policy.email_field:
             new_name, new_expr = policy.email_out, email_domain(expr.cast("string"))
         elif policy.birthday_field is not None and name == policy.birthday_field:
-            new_name, new_expr = policy.birthday_out, age_band(expr.cast("string"), as_of)
+            band = birthday_band if birthday_band is not None else age_band(expr.cast("string"), as_of)
+            new_name, new_expr = policy.birthday_out, band
         else:
             new_name, new_expr = name, _rewrite(expr, dtype, policy, as_of)
         if new_name in seen:
@@ -111,10 +113,22 @@ def _rewrite_fields(
     return out
 
 
+_AGE = "__age_for_band"
+
+
 def anonymize_nested(df: DataFrame, policy: Policy = Policy(), as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Anonymize every row at every depth; nesting and field order are kept."""
+    """Anonymize every row at every depth; nesting and field order are kept.
+
+    A top-level birthday is parsed once, in a projection of its own, and its band
+    is built from that age column; birthdays nested deeper are banded inline.
+    """
     fields = [(f.name, F.col(f"`{f.name}`"), f.dataType) for f in df.schema.fields]
-    return df.select(*[c.alias(n) for n, c in _rewrite_fields(fields, policy, as_of)])
+    top = {f.name: f.dataType for f in df.schema.fields}
+    band = None
+    if policy.birthday_field is not None and isinstance(top.get(policy.birthday_field), T.StringType):
+        df = with_age(df, policy.birthday_field, as_of, _AGE)
+        band = band_of_age(F.col(_AGE))
+    return df.select(*[c.alias(n) for n, c in _rewrite_fields(fields, policy, as_of, band)])
 
 
 def mask_fields(df: DataFrame, masked: frozenset[str] = MASKED_FIELDS) -> DataFrame:

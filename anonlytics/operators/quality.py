@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from anonlytics.functions.persons import parse_birth_date
+from anonlytics.functions.persons import with_birth_date
 from anonlytics.operators.joins import lookup_join
 from anonlytics.operators.reshape import leaf_paths, path_column
 from anonlytics.settings import DEFAULT_AS_OF
@@ -54,10 +54,13 @@ def name_key() -> Column:
     return F.lower(F.trim(F.col("address.country")))
 
 
-def row_failures(as_of: dt.date = DEFAULT_AS_OF, timely_days: int = 30) -> dict[str, Column]:
-    """Boolean failure condition per row-level rule, except the lookup rule."""
+def row_failures(as_of: dt.date = DEFAULT_AS_OF, timely_days: int = 30, birth: str = "__birth") -> dict[str, Column]:
+    """Boolean failure condition per row-level rule, except the lookup rule.
+
+    ``birth`` names the parsed birth-date column (see ``with_birth_date``).
+    """
     birthday = F.col("birthday")
-    valid = parse_birth_date(birthday)
+    valid = F.col(birth)
     cutoff = dt.datetime.combine(as_of - dt.timedelta(days=timely_days), dt.time(), dt.timezone.utc)
     return {
         "id_present": F.col("id").isNull(),
@@ -87,7 +90,7 @@ def row_rule_counts(df: DataFrame, country_codes: DataFrame, as_of: dt.date = DE
     """One row: ``checked`` and one failed-count column per row-level rule."""
     conds = row_failures(as_of)
     conds["country_code_known"] = F.col("__code_unknown")
-    tagged = with_code_known(df, country_codes)
+    tagged = with_code_known(with_birth_date(df), country_codes)
     return tagged.agg(
         F.count(F.lit(1)).alias("checked"),
         *[F.count_if(F.coalesce(conds[r], F.lit(False))).alias(r) for r in ROW_RULES],

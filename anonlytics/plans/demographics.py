@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anonlytics.functions.persons import (
-    age_band as age_band_col,
-    age_years as age_years_col,
-    birthday_verdict,
+    band_of_age,
     country_key,
     domain_key,
     email_domain as email_domain_col,
     is_provider,
     utc_day,
+    with_age,
+    with_birth_date,
 )
 from anonlytics.operators import analytics as A
 from anonlytics.operators import reports as R
@@ -54,6 +54,22 @@ def _country():
     return country_key(F.col("address.country"))
 
 
+def _aged(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:
+    """Landed records with ``__age`` computed once per row."""
+    return with_age(read_persons(spark, data_dir), "birthday", as_of, "__age")
+
+
+def _verdict(birth: str = "__birth", as_of: dt.date = DEFAULT_AS_OF):
+    """'null', 'malformed', 'future' or 'ok' from the birthday text and its parsed date."""
+    d = F.col(birth)
+    return (
+        F.when(F.col("birthday").isNull(), F.lit("null"))
+        .when(d.isNull(), F.lit("malformed"))
+        .when(d > F.lit(as_of), F.lit("future"))
+        .otherwise(F.lit("ok"))
+    )
+
+
 # ---------------------------------------------------------------- anonymized views
 
 def anonymize_table(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF,
@@ -106,17 +122,17 @@ def email_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def age_years(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """id, birthday and completed years on ``as_of``."""
-    return read_persons(spark, data_dir).select("id", "birthday", age_years_col("birthday", as_of).alias("age"))
+    return _aged(spark, data_dir, as_of).select("id", "birthday", F.col("__age").alias("age"))
 
 
 def validate_birthday(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """id and a verdict: 'null', 'malformed', 'future' or 'ok'."""
-    return read_persons(spark, data_dir).select("id", birthday_verdict("birthday", as_of).alias("verdict"))
+    return with_birth_date(read_persons(spark, data_dir)).select("id", _verdict(as_of=as_of).alias("verdict"))
 
 
 def age_band(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """id and its ten-year age band."""
-    return read_persons(spark, data_dir).select("id", age_band_col("birthday", as_of).alias("age_range"))
+    return _aged(spark, data_dir, as_of).select("id", band_of_age(F.col("__age")).alias("age_range"))
 
 
 def birthday_rejects(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -127,7 +143,7 @@ def birthday_rejects(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAUL
     """
     job = new_job_dir(spark, "birthday_rejects")
     raw = read_persons(spark, data_dir)
-    tagged = raw.withColumn("__verdict", birthday_verdict("birthday", as_of))
+    tagged = with_birth_date(raw).withColumn("__verdict", _verdict(as_of=as_of)).drop("__birth")
     rejects = tagged.where(F.col("__verdict").isin("malformed", "future")).select(
         "id", "batch_id", "source_file", F.col("__verdict").alias("reason")
     )
@@ -213,8 +229,8 @@ def age_band_share_by_country(spark: SparkSession, data_dir: str, as_of: dt.date
     """Per country and age band: persons and their share of the country's rows."""
     from pyspark.sql import Window
 
-    counts = read_persons(spark, data_dir).groupBy(
-        _country().alias("country"), age_band_col("birthday", as_of).alias("age_range")
+    counts = _aged(spark, data_dir, as_of).groupBy(
+        _country().alias("country"), band_of_age(F.col("__age")).alias("age_range")
     ).agg(F.count(F.lit(1)).alias("persons"))
     total = F.sum("persons").over(Window.partitionBy("country"))
     return counts.withColumn("pct", F.col("persons").cast("double") * 100.0 / total.cast("double"))
@@ -248,15 +264,15 @@ def provider_share_by_country(spark: SparkSession, data_dir: str, provider: str
 
 def age_band_histogram(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Rows per age band, NULL band included."""
-    return read_persons(spark, data_dir).groupBy(age_band_col("birthday", as_of).alias("age_range")).agg(
+    return _aged(spark, data_dir, as_of).groupBy(band_of_age(F.col("__age")).alias("age_range")).agg(
         F.count(F.lit(1)).alias("persons")
     )
 
 
 def gender_by_band(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Rows per (age band, lower-cased trimmed gender)."""
-    return read_persons(spark, data_dir).groupBy(
-        age_band_col("birthday", as_of).alias("age_range"), F.lower(F.trim("gender")).alias("gender")
+    return _aged(spark, data_dir, as_of).groupBy(
+        band_of_age(F.col("__age")).alias("age_range"), F.lower(F.trim("gender")).alias("gender")
     ).agg(F.count(F.lit(1)).alias("persons"))
 
 
@@ -285,16 +301,16 @@ def top_countries_limit(spark: SparkSession, data_dir: str, k: int = 3, provider
 def count_over_age(spark: SparkSession, data_dir: str, threshold: int = 60, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Rows whose age is above ``threshold``, any provider."""
     A.check_band_threshold(threshold)
-    pred = F.coalesce(age_years_col("birthday", as_of) > threshold, F.lit(False))
-    return A.count_where(read_persons(spark, data_dir), pred, f"count_people_over_{threshold}")
+    pred = F.coalesce(F.col("__age") > threshold, F.lit(False))
+    return A.count_where(_aged(spark, data_dir, as_of), pred, f"count_people_over_{threshold}")
 
 
 def count_over_age_provider(spark: SparkSession, data_dir: str, threshold: int = 60, provider: str = "gmail",
                             as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Provider users whose age is above ``threshold``."""
     A.check_band_threshold(threshold)
-    pred = _gmail(provider) & F.coalesce(age_years_col("birthday", as_of) > threshold, F.lit(False))
-    return A.count_where(read_persons(spark, data_dir), pred, f"{provider}_users_over_{threshold}")
+    pred = _gmail(provider) & F.coalesce(F.col("__age") > threshold, F.lit(False))
+    return A.count_where(_aged(spark, data_dir, as_of), pred, f"{provider}_users_over_{threshold}")
 
 
 # ---------------------------------------------------------------- reports and marts

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from anonlytics.functions.persons import age_years, country_key, domain_key
+from anonlytics.functions.persons import country_key, domain_key, with_age
 from anonlytics.operators import sketches as S
 from anonlytics.operators.identity import identity_clusters as identity_clusters_op
 from anonlytics.settings import DEFAULT_AS_OF, new_job_dir
@@ -29,9 +29,8 @@ def approx_distinct_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_age_quantiles(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Per country: rows with an age, approximate median and 90th-percentile age."""
-    return S.approx_quantiles_by(
-        read_persons(spark, data_dir), country_key(F.col("address.country")), age_years("birthday", as_of), "country"
-    )
+    aged = with_age(read_persons(spark, data_dir), "birthday", as_of, "__age")
+    return S.approx_quantiles_by(aged, country_key(F.col("address.country")), F.col("__age"), "country")
 
 
 def approx_top_domains(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from anonlytics.operators import landing as L
 from anonlytics.operators import quality as Q
+from anonlytics.operators import reports as R
+from anonlytics.plans.demographics import anonymized_flat
 from anonlytics.settings import DEFAULT_AS_OF, new_job_dir
 from anonlytics.sources.sinks import materialize
 from anonlytics.sources.tables import read_persons, read_table
@@ -47,6 +49,16 @@ def merge_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(staged, new_job_dir(spark, "merge_by_key") + "/snapshot")
 
 
+def deduped_report(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The five demographic answers over the staging snapshot (one row per person).
+
+    The snapshot is written first, then anonymized and reported from storage.
+    """
+    job = new_job_dir(spark, "deduped_report")
+    staged = materialize(L.merge_by_key(read_persons(spark, data_dir)), f"{job}/snapshot")
+    return materialize(R.demographic_report(R.country_summary(anonymized_flat(staged, as_of))), f"{job}/report")
+
+
 def person_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions of each person's e-mail, phone and address, written as a history table."""
     history = L.person_history(read_persons(spark, data_dir))

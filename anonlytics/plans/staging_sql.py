@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the jobs in ``staging`` at their defaults (as_of 2025-04-15)."""
 
+from anonlytics.plans.demographics_sql import _PERSONS, _REPORT_BODY
+
 PERSON_COLUMNS = (
     "id, firstname, lastname, email, phone, birthday, gender, address, website, image, "
     "batch_id, extracted_ts, loaded_ts, source_file"
@@ -143,3 +145,5 @@ SELECT m.rule_name, q.dimension, q.severity, m.failed, m.fail_pct, q.max_fail_pc
 FROM metrics m JOIN quality_rules q USING (rule_name)
 WHERE m.fail_pct > q.max_fail_pct
 """
+
+DEDUPED_REPORT_SQL = _PERSONS.replace("FROM person_landing", "FROM (" + NEWEST_PER_ID_SQL + ")") + _REPORT_BODY

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from anonlytics.functions.persons import country_key, email_domain, is_provider
+from anonlytics.functions.persons import country_key, email_domain, is_provider, with_birth_date
 from anonlytics.operators.landing import merge_by_key
 from anonlytics.operators.quality import ROW_RULES, row_failures, with_code_known
 from anonlytics.plans.demographics import anonymized_flat
@@ -116,7 +116,7 @@ def quality_counters(stream: DataFrame, country_codes: DataFrame, root: str, che
     """Running failed-row counts of the row-level quality rules (one small state row)."""
     conds = row_failures(as_of)
     conds["country_code_known"] = F.col("__code_unknown")
-    tagged = with_code_known(stream, country_codes)
+    tagged = with_code_known(with_birth_date(stream), country_codes)
     totals = tagged.agg(
         F.count(F.lit(1)).alias("checked"),
         *[F.count_if(F.coalesce(conds[r], F.lit(False))).alias(r) for r in ROW_RULES],

@@ -16,6 +16,7 @@ CASES = [
     (st.late_rows, sql.LATE_ROWS_SQL),
     (st.id_conflicts, sql.ID_CONFLICTS_SQL),
     (st.merge_by_key, sql.NEWEST_PER_ID_SQL),
+    (st.deduped_report, sql.DEDUPED_REPORT_SQL),
     (st.person_history, sql.PERSON_HISTORY_SQL),
     (st.country_consistency, sql.COUNTRY_CODES_WITH_MANY_NAMES_SQL),
     (st.unknown_country_codes, sql.UNKNOWN_COUNTRY_CODES_SQL),
