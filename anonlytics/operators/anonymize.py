@@ -13,7 +13,9 @@ Rules, by exact and case-sensitive field name, at any depth (first match wins):
 5. anything else is copied.
 
 Arrays and maps of structs are descended into by default; ``descend_collections``
-switches that off to copy them whole.
+switches that off to copy them whole. Records whose field names differ only in
+case (``Phone`` next to ``phone``) need ``spark.sql.caseSensitive=true``, since
+Spark otherwise resolves such names as one.
 """
 
 from __future__ import annotations

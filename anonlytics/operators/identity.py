@@ -4,9 +4,11 @@ Connected components of the bipartite graph ids -- keys, found by min-label
 propagation: every key takes the smallest label among its ids, every id the
 smallest label among its keys, until no label changes. Labels start as the ids,
 so each component ends labelled with its smallest id. Each round is two joins
-and two partially aggregated group-bys; a round's labels are checkpointed to the
-shared checkpoint folder, so lineage stays short and a lost executor costs at
-most one round. The number of rounds grows with the longest chain, not the data.
+and two partially aggregated group-bys. The edge list is written once and each
+round's labels (with a changed flag) are written as a table in the shared work
+folder, so every round reads finished tables, lineage stays one round long, and
+a lost executor costs at most one round. The number of rounds grows with the
+longest chain, not with the data.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from anonlytics.settings import ensure_checkpoint_dir
+from anonlytics.settings import new_job_dir
 
 log = logging.getLogger(__name__)
 
@@ -45,31 +47,38 @@ def link_edges(df: DataFrame) -> DataFrame:
     )
 
 
-def connected_ids(ids: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(id, label) with label = the smallest id of the id's component."""
+def connected_ids(ids: DataFrame, edges: DataFrame, work_dir: str, max_rounds: int = 100) -> DataFrame:
+    """(id, label) with label = the smallest id of the id's component.
+
+    ``edges`` should already be a written table; round tables go to ``work_dir``.
+    """
     spark = ids.sparkSession
-    ensure_checkpoint_dir(spark)
     labels = ids.select("id", F.col("id").alias("label"))
     for round_no in range(1, max_rounds + 1):
         key_labels = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("klabel"))
         from_keys = edges.join(key_labels, "key").groupBy("id").agg(F.min("klabel").alias("klabel"))
-        new = (
-            labels.join(from_keys, "id", "left")
-            .select("id", F.least("label", F.coalesce("klabel", "label")).alias("label"))
-            .checkpoint(eager=True)
-        )
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).count()
-        labels = new
+        new_label = F.least("label", F.coalesce("klabel", "label"))
+        path = f"{work_dir}/round={round_no}"
+        labels.join(from_keys, "id", "left").select(
+            "id", new_label.alias("label"), (new_label < F.col("label")).alias("changed")
+        ).write.mode("overwrite").parquet(path)
+        written = spark.read.parquet(path)
+        changed = written.where("changed").count()
+        labels = written.select("id", "label")
         log.info("identity round %d: %d labels changed", round_no, changed)
         if changed == 0:
             return labels
     raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
 
 
-def identity_clusters(df: DataFrame, max_rounds: int = 100) -> DataFrame:
+def identity_clusters(df: DataFrame, max_rounds: int = 100, work_dir: str | None = None) -> DataFrame:
     """One row per distinct id: its cluster (smallest linked id) and the cluster's size."""
+    spark = df.sparkSession
+    work = work_dir or new_job_dir(spark, "identity_rounds")
+    link_edges(df).write.mode("overwrite").parquet(f"{work}/edges")
+    edges = spark.read.parquet(f"{work}/edges")
     ids = df.select("id").where(F.col("id").isNotNull()).distinct()
-    labels = connected_ids(ids, link_edges(df), max_rounds)
+    labels = connected_ids(ids, edges, f"{work}/labels", max_rounds)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         "id", F.col("label").alias("cluster_id"), F.col("cluster_size").cast("bigint")

@@ -69,6 +69,17 @@ def applied_batches(spark: SparkSession, root: str) -> list[tuple[int, int]]:
     return [(r["seq"], r["batch_id"]) for r in rows]
 
 
+def batches_staged(spark: SparkSession, landing: DataFrame, path: str) -> DataFrame:
+    """The landing rows written once, partitioned by batch, so each batch is read alone.
+
+    Reading one batch then prunes to its folder instead of scanning the whole
+    landing table once per batch. A restart reuses the staged copy.
+    """
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        landing.write.mode("overwrite").partitionBy("batch_id").parquet(path)
+    return spark.read.schema(landing.schema).parquet(path).select(*landing.columns)
+
+
 def upsert_batches_into(spark: SparkSession, landing: DataFrame, root: str, stop_after: int | None = None) -> DataFrame:
     """Apply landing batches in order as newest-wins upserts into a versioned snapshot.
 
@@ -78,16 +89,17 @@ def upsert_batches_into(spark: SparkSession, landing: DataFrame, root: str, stop
     snapshot being read is never the one being written. ``stop_after`` applies at
     most that many batches in this call (to stop between batches).
     """
+    by_batch = batches_staged(spark, landing, f"{root}/landing_by_batch")
     done = applied_batches(spark, root)
     done_ids = {b for _, b in done}
     seq = done[-1][0] if done else 0
     applied_now = 0
-    for batch_id in batch_order(landing):
+    for batch_id in batch_order(by_batch):
         if batch_id in done_ids:
             continue
         if stop_after is not None and applied_now >= stop_after:
             break
-        rows = landing.where(F.col("batch_id") == batch_id)
+        rows = by_batch.where(F.col("batch_id") == batch_id)
         if seq > 0:
             rows = spark.read.parquet(f"{root}/snapshot/v={seq}").unionByName(rows)
         seq += 1
