@@ -67,3 +67,30 @@ def assert_no_masked_leak(leaks: DataFrame, masked_columns: list[str]) -> None:
            if r["column"] in masked_columns]
     if bad:
         raise PiiLeakError(f"masked columns still carry raw values: {sorted(bad)}")
+
+
+# Columns of the flat anonymized table that together could single a person out.
+QUASI_IDENTIFIERS = ("address_country", "address_city", "age_range", "gender")
+
+
+def k_anonymity_summary(flat: DataFrame, k: int = 5, quasi: tuple[str, ...] = QUASI_IDENTIFIERS) -> DataFrame:
+    """How far the anonymized rows are from k-anonymity over the quasi-identifiers.
+
+    Rows are grouped into equivalence classes by the exact quasi-identifier values
+    (NULL is a value). One row: rows, classes, the smallest class, rows in classes
+    smaller than ``k`` and their share. The classes are counted with a partially
+    aggregated group-by; only per-class counts move.
+    """
+    classes = flat.groupBy(*quasi).agg(F.count(F.lit(1)).alias("n"))
+    small = F.col("n") < k
+    return classes.agg(
+        F.lit(",".join(quasi)).alias("quasi_identifiers"),
+        F.lit(k).alias("k"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
+        F.count(F.lit(1)).alias("classes"),
+        F.min("n").cast("bigint").alias("smallest_class"),
+        F.coalesce(F.sum(F.when(small, F.col("n"))), F.lit(0)).cast("bigint").alias("rows_below_k"),
+        F.try_divide(
+            F.coalesce(F.sum(F.when(small, F.col("n"))), F.lit(0)).cast("double") * 100.0, F.sum("n").cast("double")
+        ).alias("pct_below_k"),
+    )

@@ -27,7 +27,12 @@ from anonlytics.operators import analytics as A
 from anonlytics.operators import reports as R
 from anonlytics.operators.anonymize import anonymize_nested as anonymize_nested_op
 from anonlytics.operators.anonymize import mask_fields as mask_fields_op
-from anonlytics.operators.privacy_checks import assert_no_masked_leak, leak_counts, masked_output_columns
+from anonlytics.operators.privacy_checks import (
+    assert_no_masked_leak,
+    k_anonymity_summary,
+    leak_counts,
+    masked_output_columns,
+)
 from anonlytics.operators.reshape import flatten_structs as flatten_op
 from anonlytics.operators.reshape import stamp_extracted_ts as stamp_op
 from anonlytics.operators.reshape import standardize as standardize_op
@@ -160,6 +165,11 @@ def pii_leak_check(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_
     return leaks
 
 
+def k_anonymity_report(spark: SparkSession, data_dir: str, k: int = 5, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """How many anonymized rows share their country, city, age band and gender with fewer than k-1 others."""
+    return k_anonymity_summary(anonymized_flat(read_persons(spark, data_dir), as_of), k)
+
+
 def standardize(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Trimmed, case-normalized, lookup-named rows of the anonymized table, written."""
     flat = anonymized_flat(read_persons(spark, data_dir), as_of)

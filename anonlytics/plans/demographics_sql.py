@@ -260,3 +260,13 @@ SELECT t.id, t.email_domain, t.age_range, t.gender, t.address_id, t.address_city
        t.address_country_code, t.website, t.image, t.batch_id, t.extracted_ts, t.loaded_ts, t.extracted_ts_utc
 FROM t LEFT JOIN country_codes cc ON t.address_country_code = cc.country_code
 """
+
+K_ANONYMITY_SQL = _FLAT + """
+, classes AS (SELECT address_country, address_city, age_range, gender, count(*) AS n FROM flat GROUP BY ALL)
+SELECT 'address_country,address_city,age_range,gender' AS quasi_identifiers, 5 AS k,
+       CAST(coalesce(sum(n), 0) AS BIGINT) AS rows, CAST(count(*) AS BIGINT) AS classes,
+       CAST(min(n) AS BIGINT) AS smallest_class,
+       CAST(coalesce(sum(n) FILTER (WHERE n < 5), 0) AS BIGINT) AS rows_below_k,
+       CAST(coalesce(sum(n) FILTER (WHERE n < 5), 0) AS DOUBLE) * 100.0 / CAST(NULLIF(sum(n), 0) AS DOUBLE) AS pct_below_k
+FROM classes
+"""

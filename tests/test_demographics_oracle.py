@@ -47,6 +47,7 @@ CASES = [
     (demo.demographic_cube, sql.DEMOGRAPHIC_CUBE_SQL),
     (demo.landing_report, sql.LANDING_REPORT_SQL),
     (demo.anonymize_table, sql.ANONYMIZED_FLAT_SQL),
+    (demo.k_anonymity_report, sql.K_ANONYMITY_SQL),
 ]
 
 
