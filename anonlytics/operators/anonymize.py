@@ -64,9 +64,6 @@ class Policy:
     descend_collections: bool = True
 
 
-MASK_ONLY = Policy(email_field=None, birthday_field=None)
-
-
 def _rewrite(expr: Column, dtype: T.DataType, policy: Policy, as_of: dt.date) -> Column:
     """Rewrite a value of ``dtype`` below a field that is not itself renamed."""
     if isinstance(dtype, T.StructType):

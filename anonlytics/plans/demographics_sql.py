@@ -270,3 +270,32 @@ SELECT 'address_country,address_city,age_range,gender' AS quasi_identifiers, 5 A
        CAST(coalesce(sum(n) FILTER (WHERE n < 5), 0) AS DOUBLE) * 100.0 / CAST(NULLIF(sum(n), 0) AS DOUBLE) AS pct_below_k
 FROM classes
 """
+
+# Flat string columns of the anonymized table, in order, and the raw values they must not carry.
+_FLAT_STRING_COLUMNS = (
+    "firstname", "lastname", "email_domain", "phone", "age_range", "gender", "address_street",
+    "address_streetName", "address_buildingNumber", "address_city", "address_zipcode", "address_country",
+    "address_country_code", "address_coordinates_latitude", "address_coordinates_longitude", "website", "image",
+    "source_file", "extracted_ts_utc",
+)
+
+PII_LEAKS_SQL = _PERSONS + """
+, flat AS (
+    SELECT '****' AS firstname, '****' AS lastname, dom AS email_domain, '****' AS phone, band AS age_range, gender,
+           CASE WHEN address IS NOT NULL THEN '****' END AS address_street,
+           CASE WHEN address IS NOT NULL THEN '****' END AS address_streetName,
+           CASE WHEN address IS NOT NULL THEN '****' END AS address_buildingNumber,
+           address.city AS address_city,
+           CASE WHEN address IS NOT NULL THEN '****' END AS address_zipcode,
+           address.country AS address_country, address.country_code AS address_country_code,
+           CASE WHEN address.coordinates IS NOT NULL THEN '****' END AS address_coordinates_latitude,
+           CASE WHEN address.coordinates IS NOT NULL THEN '****' END AS address_coordinates_longitude,
+           website, image, source_file, '2025-04-15 00:00:00.000' AS extracted_ts_utc,
+           list_filter([firstname, lastname, email, phone, birthday, address.street, address.streetName,
+                        address.buildingNumber, address.zipcode], lambda x: x IS NOT NULL AND x <> '') AS raw
+    FROM p
+)
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column, CAST(count_if(coalesce(list_contains(raw, {c}), false)) AS BIGINT) AS leaked_rows FROM flat"
+    for c in _FLAT_STRING_COLUMNS
+)

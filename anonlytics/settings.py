@@ -54,14 +54,6 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint()`` has a reliable folder; return it."""
-    root = work_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def new_job_dir(spark: SparkSession, job: str) -> str:
     """A folder of its own for one run of ``job`` under the shared work root."""
     return f"{work_root(spark)}/anonlytics/{job}/{uuid.uuid4().hex}"

@@ -48,6 +48,7 @@ CASES = [
     (demo.landing_report, sql.LANDING_REPORT_SQL),
     (demo.anonymize_table, sql.ANONYMIZED_FLAT_SQL),
     (demo.k_anonymity_report, sql.K_ANONYMITY_SQL),
+    (demo.pii_leak_check, sql.PII_LEAKS_SQL),
 ]
 
 
