@@ -62,6 +62,9 @@ class Policy:
     birthday_out: str = "age_range"
     mask: str = MASK
     descend_collections: bool = True
+    # 'null': a malformed or future birthday gets no band; 'fail': the job stops
+    # with an error that does not quote the value.
+    birthday_errors: str = "null"
 
 
 def _rewrite(expr: Column, dtype: T.DataType, policy: Policy, as_of: dt.date) -> Column:
@@ -127,6 +130,9 @@ def anonymize_nested(df: DataFrame, policy: Policy = Policy(), as_of: dt.date =
     if policy.birthday_field is not None and isinstance(top.get(policy.birthday_field), T.StringType):
         df = with_age(df, policy.birthday_field, as_of, _AGE)
         band = band_of_age(F.col(_AGE))
+        if policy.birthday_errors == "fail":
+            bad = F.col(f"`{policy.birthday_field}`").isNotNull() & F.col(_AGE).isNull()
+            band = F.when(bad, F.raise_error(F.lit("a birthday is malformed or in the future"))).otherwise(band)
     return df.select(*[c.alias(n) for n, c in _rewrite_fields(fields, policy, as_of, band)])
 
 

@@ -70,3 +70,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed person records (``person_landing``)."""
     return read_table(spark, data_dir, "person_landing")
+
+
+def read_person_json(spark: SparkSession, path: str, multi_line: bool = False,
+                     schema: T.StructType | None = PERSON) -> DataFrame:
+    """Person records from JSON files: one object per line, or pretty-printed with ``multi_line``.
+
+    With ``schema=None`` the schema is inferred (Spark sorts inferred fields by name).
+    """
+    reader = spark.read.option("multiLine", multi_line)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.json(path)
