@@ -61,12 +61,26 @@ def batch_order(landing: DataFrame) -> list[int]:
 
 
 def applied_batches(spark: SparkSession, root: str) -> list[tuple[int, int]]:
-    """(sequence, batch_id) of the batches already applied under ``root``, in order."""
-    log_path = f"{root}/applied"
-    if not path_exists(spark, log_path):
+    """(sequence, batch_id) of the batches already applied under ``root``, in order.
+
+    The log is one empty marker file per applied batch, ``seq=<n>.batch=<id>``,
+    created only after that batch's snapshot is complete.
+    """
+    fs, base = _fs(spark, f"{root}/applied")
+    if not fs.exists(base):
         return []
-    rows = spark.read.parquet(log_path).orderBy("seq").collect()
-    return [(r["seq"], r["batch_id"]) for r in rows]
+    out = []
+    for status in fs.listStatus(base):
+        name = status.getPath().getName()
+        if name.startswith("seq="):
+            seq, batch = name.split(".", 1)
+            out.append((int(seq[4:]), int(batch[6:])))
+    return sorted(out)
+
+
+def _mark_applied(spark: SparkSession, root: str, seq: int, batch_id: int) -> None:
+    fs, marker = _fs(spark, f"{root}/applied/seq={seq}.batch={batch_id}")
+    fs.create(marker, True).close()
 
 
 def batches_staged(spark: SparkSession, landing: DataFrame, path: str) -> DataFrame:
@@ -104,9 +118,7 @@ def upsert_batches_into(spark: SparkSession, landing: DataFrame, root: str, stop
             rows = spark.read.parquet(f"{root}/snapshot/v={seq}").unionByName(rows)
         seq += 1
         merge_by_key(rows).write.mode("overwrite").parquet(f"{root}/snapshot/v={seq}")
-        spark.createDataFrame([(seq, batch_id)], "seq int, batch_id bigint").write.mode("append").parquet(
-            f"{root}/applied"
-        )
+        _mark_applied(spark, root, seq, batch_id)
         applied_now += 1
         log.info("applied batch %s as snapshot version %d", batch_id, seq)
     if seq == 0:
