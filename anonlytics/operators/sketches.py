@@ -50,11 +50,11 @@ def heavy_hitters(df: DataFrame, item: Column, share: float = 0.01, item_name: s
                   count_name: str = "rows_est") -> DataFrame:
     """Items holding at least ``share`` of all rows (NULL items count in the total only).
 
-    The raw rows are aggregated once; the total is summed from the aggregated
-    groups (the per-item exchange is reused), so the input is scanned once.
+    The items are counted with one partially aggregated group-by; the total is a
+    row count that reads no columns. The one-row total is broadcast.
     """
     counts = df.groupBy(item.alias(item_name)).agg(F.count(F.lit(1)).alias(count_name))
-    total = counts.agg(F.sum(count_name).alias("__n"))
+    total = df.agg(F.count(F.lit(1)).alias("__n"))
     return (
         counts.crossJoin(F.broadcast(total))
         .where(F.col(item_name).isNotNull() & (F.col(count_name) >= F.col("__n") * share))
