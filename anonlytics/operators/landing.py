@@ -99,35 +99,86 @@ def id_conflicts(df: DataFrame, meta: tuple[str, ...] = LANDING_META) -> DataFra
     )
 
 
-def person_history(df: DataFrame, tracked: tuple[str, ...] = ("email", "phone", "address")) -> DataFrame:
+def _dense_numbers(df: DataFrame, order_col: str, out: str) -> DataFrame:
+    """Consecutive 0-based numbers in ``order_col`` order for a table whose ``order_col`` came from
+    ``monotonically_increasing_id`` (partition index in the upper bits, row index below).
+
+    Only one count per partition reaches the driver; the offsets go back as a
+    broadcast of that same bounded size.
+    """
+    spark = df.sparkSession
+    part = F.shiftright(F.col(order_col), 33)
+    counts = sorted((r["p"], r["n"]) for r in df.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets, acc = [], 0
+    for p, n in counts:
+        offsets.append((p, acc))
+        acc += n
+    table = spark.createDataFrame(offsets or [(0, 0)], "p long, offset long")
+    local = F.col(order_col).bitwiseAND(F.lit((1 << 33) - 1))
+    return (
+        df.withColumn("__p", part).join(F.broadcast(table), F.col("__p") == F.col("p"))
+        .withColumn(out, F.col("offset") + local)
+        .drop("__p", "p", "offset")
+    )
+
+
+def person_history(df: DataFrame, work_dir: str, tracked: tuple[str, ...] = ("email", "phone", "address"),
+                   partitions: int | None = None) -> DataFrame:
     """Versions of each person's tracked content, with validity intervals.
 
-    Rows of one id are ordered by extraction, load, file and e-mail (then phone and
-    address, so equal keys still give one order); identical rows count once. A new
-    version starts wherever the tracked content differs from the previous row's.
+    Rows of one id are ordered by extraction, load, file and e-mail (then the other
+    tracked fields, so equal keys still give one order); identical rows count once.
+    A new version starts wherever the tracked content differs from the previous
+    row's. ``df`` needs id, extracted_ts, loaded_ts, source_file, email and the
+    tracked columns.
+
+    No step gathers all rows of one id: the rows are range-partitioned and sorted
+    by the whole ordering key, numbered consecutively across partitions, and each
+    row meets its predecessor (and each version its successor) through equi-joins
+    on those unique numbers. An id holding a large share of all rows is spread
+    over as many tasks as its rows fill.
     """
-    rows = df.dropDuplicates()
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ties = ["email"] + [c for c in tracked if c != "email"]
     order = [
-        F.col("extracted_ts").asc(), F.col("loaded_ts").asc(), F.col("source_file").asc(),
-        F.col("email").asc_nulls_last(), F.col("phone").asc_nulls_last(), F.col("address").asc_nulls_last(),
+        F.col("id").asc(), F.col("extracted_ts").asc(), F.col("loaded_ts").asc(), F.col("source_file").asc(),
+        *[F.col(c).asc_nulls_last() for c in ties],
     ]
-    w = Window.partitionBy("id").orderBy(*order)
+    rows = df.select("id", "extracted_ts", "loaded_ts", "source_file", *tracked).dropDuplicates()
+    (
+        rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
+        .withColumn("__gid", F.monotonically_increasing_id())
+        .write.mode("overwrite").parquet(f"{work_dir}/ordered")
+    )
+    ordered = _dense_numbers(spark.read.parquet(f"{work_dir}/ordered"), "__gid", "rn").drop("__gid")
     content = F.struct(*[F.col(c) for c in tracked])
-    prev = F.lag(content).over(w)
-    marked = rows.select(
-        "id", "extracted_ts", "loaded_ts", "source_file", *tracked,
-        F.when(prev.isNull(), True).otherwise(~content.eqNullSafe(prev)).alias("__new"),
+    prev = ordered.select((F.col("rn") + 1).alias("rn"), F.col("id").alias("__pid"), content.alias("__pc"))
+    marked = ordered.join(prev, "rn", "left").withColumn(
+        "__new",
+        F.col("__pid").isNull() | (F.col("__pid") != F.col("id")) | ~content.eqNullSafe(F.col("__pc")),
+    )
+    marked.where("__new").select("rn", "id", "extracted_ts", *tracked).write.mode("overwrite").parquet(
+        f"{work_dir}/starts"
     )
-    starts = marked.withColumn(
-        "version", F.sum(F.col("__new").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    ).where(F.col("__new"))
-    vw = Window.partitionBy("id").orderBy("version")
-    nxt = F.lead("extracted_ts").over(vw)
-    return starts.select(
-        "id",
-        F.col("version").cast("int").alias("version"),
-        *tracked,
-        F.col("extracted_ts").alias("valid_from"),
-        nxt.alias("valid_to"),
-        nxt.isNull().alias("is_current"),
+    starts = spark.read.parquet(f"{work_dir}/starts")
+    (
+        starts.repartitionByRange(n, "rn").sortWithinPartitions("rn")
+        .withColumn("__gid", F.monotonically_increasing_id())
+        .write.mode("overwrite").parquet(f"{work_dir}/starts_ordered")
+    )
+    starts = _dense_numbers(spark.read.parquet(f"{work_dir}/starts_ordered"), "__gid", "k").drop("__gid")
+    first = starts.groupBy("id").agg(F.min("k").alias("__k0"))
+    nxt = starts.select((F.col("k") - 1).alias("k"), F.col("id").alias("__nid"), F.col("extracted_ts").alias("__nts"))
+    valid_to = F.when(F.col("__nid") == F.col("id"), F.col("__nts"))
+    return (
+        starts.join(first, "id").join(nxt, "k", "left")
+        .select(
+            "id",
+            (F.col("k") - F.col("__k0") + 1).cast("int").alias("version"),
+            *tracked,
+            F.col("extracted_ts").alias("valid_from"),
+            valid_to.alias("valid_to"),
+            valid_to.isNull().alias("is_current"),
+        )
     )

@@ -61,8 +61,9 @@ def deduped_report(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_
 
 def person_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions of each person's e-mail, phone and address, written as a history table."""
-    history = L.person_history(read_persons(spark, data_dir))
-    return materialize(history, new_job_dir(spark, "person_history") + "/history")
+    job = new_job_dir(spark, "person_history")
+    history = L.person_history(read_persons(spark, data_dir), f"{job}/work")
+    return materialize(history, f"{job}/history")
 
 
 def country_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
