@@ -110,10 +110,11 @@ def inconsistent_code_rows(df: DataFrame) -> DataFrame:
 def quality_metrics(df: DataFrame, rules: DataFrame, country_codes: DataFrame,
                     as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """One row per rule of ``rules``: dimension, rows checked, rows failed and the failing share."""
-    row_counts = row_rule_counts(df, country_codes, as_of)
-    uniq = df.agg((F.count(F.lit(1)) - F.count_distinct("id")).alias("id_unique"))
-    consistent = inconsistent_code_rows(df).select(F.col("failed").alias("country_code_consistent"))
-    wide = row_counts.crossJoin(uniq).crossJoin(consistent)
+    uniq = df.agg(F.count(F.lit(1)) - F.count_distinct("id")).scalar()
+    consistent = inconsistent_code_rows(df).scalar()
+    wide = row_rule_counts(df, country_codes, as_of).select(
+        "*", uniq.alias("id_unique"), consistent.alias("country_code_consistent")
+    )
     names = ROW_RULES + ["id_unique", "country_code_consistent"]
     pairs = ", ".join(f"'{n}', CAST(`{n}` AS BIGINT)" for n in names)
     long = wide.selectExpr("checked", f"stack({len(names)}, {pairs}) as (rule_name, failed)")

@@ -51,15 +51,11 @@ def heavy_hitters(df: DataFrame, item: Column, share: float = 0.01, item_name: s
     """Items holding at least ``share`` of all rows (NULL items count in the total only).
 
     The items are counted with one partially aggregated group-by; the total is a
-    row count that reads no columns. The one-row total is broadcast.
+    row count that reads no columns, used as a scalar subquery.
     """
     counts = df.groupBy(item.alias(item_name)).agg(F.count(F.lit(1)).alias(count_name))
-    total = df.agg(F.count(F.lit(1)).alias("__n"))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col(item_name).isNotNull() & (F.col(count_name) >= F.col("__n") * share))
-        .select(item_name, count_name)
-    )
+    total = df.agg(F.count(F.lit(1))).scalar()
+    return counts.where(F.col(item_name).isNotNull() & (F.col(count_name) >= total * share))
 
 
 def bernoulli_sample(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
