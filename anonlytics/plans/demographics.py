@@ -286,7 +286,7 @@ def gender_by_band(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_
     ).agg(F.count(F.lit(1)).alias("persons"))
 
 
-# ---------------------------------------------------------------- the reference's four questions
+# ---------------------------------------------------------------- the four demographic questions
 
 def country_provider_share(spark: SparkSession, data_dir: str, country: str = "germany",
                            provider: str = "gmail") -> DataFrame:
