@@ -66,6 +66,20 @@ def late_rows(df: DataFrame) -> DataFrame:
     )
 
 
+def load_latency(df: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per batch: rows, median and 95th-percentile seconds from extraction to landing, and the maximum.
+
+    The percentiles are approximate (rank error at most rows / ``accuracy``), so
+    each batch needs bounded memory however many rows it lands.
+    """
+    lag = (F.unix_micros("loaded_ts") - F.unix_micros("extracted_ts")) / 1_000_000
+    q = F.percentile_approx(lag, [0.5, 0.95], accuracy)
+    return df.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("rows"), q.alias("__q"), F.max(lag).alias("max_seconds")
+    ).select("batch_id", "rows", F.col("__q")[0].alias("p50_seconds"), F.col("__q")[1].alias("p95_seconds"),
+             "max_seconds")
+
+
 def batch_summary(df: DataFrame) -> DataFrame:
     """Per batch: rows, distinct ids, files, repeated rows, run stamp, late rows, load time range.
 

@@ -38,6 +38,11 @@ def late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.late_rows(read_persons(spark, data_dir))
 
 
+def load_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing batch: how long rows took from extraction to landing (median, 95th percentile, max)."""
+    return L.load_latency(read_persons(spark, data_dir))
+
+
 def id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids with different contents under one extraction time."""
     return L.id_conflicts(read_persons(spark, data_dir))

@@ -141,3 +141,22 @@ def test_identity_clusters_match_union_find(spark, data_dir):
     expected = _union_find_clusters(rows)
     got = {r["id"]: (r["cluster_id"], r["cluster_size"]) for r in est.identity_clusters(spark, data_dir).collect()}
     assert got == expected
+
+
+def test_load_latency_within_rank_error(spark, data_dir):
+    from anonlytics.plans import staging
+
+    rows = _duck(data_dir, "SELECT batch_id, (epoch_us(loaded_ts) - epoch_us(extracted_ts)) / 1e6 FROM p")
+    lags = collections.defaultdict(list)
+    for b, x in rows:
+        lags[b].append(x)
+    got = {r["batch_id"]: r for r in staging.load_latency(spark, data_dir).collect()}
+    assert set(got) == set(lags)
+    for b, xs in lags.items():
+        xs.sort()
+        n = len(xs)
+        assert got[b]["rows"] == n and got[b]["max_seconds"] == xs[-1]
+        for q, name in ((0.5, "p50_seconds"), (0.95, "p95_seconds")):
+            v = got[b][name]
+            lo, hi = bisect.bisect_left(xs, v), bisect.bisect_right(xs, v)
+            assert lo - 0.01 * n <= q * n <= hi + 0.01 * n + 1, (b, name)
