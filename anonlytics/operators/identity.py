@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from anonlytics.settings import new_job_dir
+from anonlytics.sources.sinks import remove_written
 
 log = logging.getLogger(__name__)
 
@@ -65,6 +66,8 @@ def connected_ids(ids: DataFrame, edges: DataFrame, work_dir: str, max_rounds: i
         written = spark.read.parquet(path)
         changed = written.where("changed").count()
         labels = written.select("id", "label")
+        if round_no > 2:
+            remove_written(spark, f"{work_dir}/round={round_no - 2}")
         log.info("identity round %d: %d labels changed", round_no, changed)
         if changed == 0:
             return labels

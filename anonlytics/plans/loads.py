@@ -20,6 +20,7 @@ from anonlytics.plans.demographics import anonymized_flat
 from anonlytics.settings import DEFAULT_AS_OF, DEFAULT_RUN_TS, new_job_dir
 from anonlytics.sources.landing import land_json as land_json_files
 from anonlytics.sources.landing import read_landed_json
+from anonlytics.sources.sinks import remove_written
 from anonlytics.sources.tables import read_persons
 
 log = logging.getLogger(__name__)
@@ -94,20 +95,24 @@ def batches_staged(spark: SparkSession, landing: DataFrame, path: str) -> DataFr
     return spark.read.schema(landing.schema).parquet(path).select(*landing.columns)
 
 
-def upsert_batches_into(spark: SparkSession, landing: DataFrame, root: str, stop_after: int | None = None) -> DataFrame:
+def upsert_batches_into(spark: SparkSession, landing: DataFrame, root: str, stop_after: int | None = None,
+                        keep_versions: int = 2) -> DataFrame:
     """Apply landing batches in order as newest-wins upserts into a versioned snapshot.
 
     After batch k the snapshot is written to ``root/snapshot/v=k`` and the batch is
     appended to the ``root/applied`` log. A restart reads the log and resumes at
     the first unapplied batch; an applied batch is never applied again, and the
     snapshot being read is never the one being written. ``stop_after`` applies at
-    most that many batches in this call (to stop between batches).
+    most that many batches in this call (to stop between batches). Of the versions
+    written by this call, only the newest ``keep_versions`` are kept, so storage
+    does not grow with the number of batches.
     """
     by_batch = batches_staged(spark, landing, f"{root}/landing_by_batch")
     done = applied_batches(spark, root)
     done_ids = {b for _, b in done}
     seq = done[-1][0] if done else 0
     applied_now = 0
+    written: list[int] = []
     for batch_id in batch_order(by_batch):
         if batch_id in done_ids:
             continue
@@ -119,6 +124,9 @@ def upsert_batches_into(spark: SparkSession, landing: DataFrame, root: str, stop
         seq += 1
         merge_by_key(rows).write.mode("overwrite").parquet(f"{root}/snapshot/v={seq}")
         _mark_applied(spark, root, seq, batch_id)
+        written.append(seq)
+        while len(written) > max(keep_versions, 1):
+            remove_written(spark, f"{root}/snapshot/v={written.pop(0)}")
         applied_now += 1
         log.info("applied batch %s as snapshot version %d", batch_id, seq)
     if seq == 0:

@@ -22,3 +22,11 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
     """
     write_table(df, path, partition_by)
     return df.sparkSession.read.parquet(path)
+
+
+def remove_written(spark, path: str) -> None:
+    """Delete a folder this run wrote itself (an obsolete version or round), recursively."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(p):
+        fs.delete(p, True)

@@ -13,6 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from anonlytics.sources.sinks import remove_written
+
 
 def _fs(spark: SparkSession, path: str):
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -56,12 +58,20 @@ def replace_by_key(keys: list[str]) -> Callable[[DataFrame | None, DataFrame], D
     return merge
 
 
-def snapshot_writer(root: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame]):
-    """A ``foreachBatch`` function that folds each micro-batch into versioned snapshots."""
+def snapshot_writer(root: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame], keep_versions: int = 2):
+    """A ``foreachBatch`` function that folds each micro-batch into versioned snapshots.
+
+    Versions this writer wrote itself are pruned to the newest ``keep_versions``.
+    """
+    written: list[int] = []
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         prev = latest_snapshot(spark, root, before=epoch_id)
         merge(prev, batch).write.mode("overwrite").parquet(f"{root}/v={epoch_id}")
+        if epoch_id not in written:
+            written.append(epoch_id)
+        while len(written) > max(keep_versions, 1):
+            remove_written(spark, f"{root}/v={written.pop(0)}")
 
     return write
