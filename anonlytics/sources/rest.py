@@ -138,14 +138,17 @@ def fetch_requests(
     parallelism: int = 4,
     url_col: str = "url",
     sleep: Callable[[float], None] = time.sleep,
+    chunk_rows: int = 64,
 ) -> DataFrame:
     """One outcome row per request row, fetched by ``parallelism`` concurrent tasks.
 
     The request columns are kept and the ``OUTCOME_FIELDS`` are added. The
     requests are spread round-robin over ``parallelism`` partitions; each task
     scales its throttle by ``parallelism`` so the global rate stays at the
-    policy's. The result should be written (or checkpointed) before it is used
-    twice, so no request is sent again by a second action.
+    policy's. Responses leave the task every ``chunk_rows`` requests, so a task
+    never holds more than that many bodies. The result should be written (or
+    checkpointed) before it is used twice, so no request is sent again by a
+    second action.
     """
     _ship_by_value(fetch_one, transport, sleep)
     out_schema = T.StructType(requests.schema.fields + OUTCOME_FIELDS)
@@ -153,13 +156,15 @@ def fetch_requests(
 
     def fetch_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            results = [fetch_one(u, transport, policy, sleep, float(parallelism)) for u in pdf[url_col]]
-            out = pdf.copy()
-            for n in names:
-                out[n] = [r[n] for r in results]
-            out["attempts"] = out["attempts"].astype("int32")
-            out["http_status"] = pd.array([r["http_status"] for r in results], dtype="Int32")
-            yield out
+            for lo in range(0, len(pdf), chunk_rows):
+                part = pdf.iloc[lo:lo + chunk_rows]
+                results = [fetch_one(u, transport, policy, sleep, float(parallelism)) for u in part[url_col]]
+                out = part.copy()
+                for n in names:
+                    out[n] = [r[n] for r in results]
+                out["attempts"] = out["attempts"].astype("int32")
+                out["http_status"] = pd.array([r["http_status"] for r in results], dtype="Int32")
+                yield out
 
     return requests.repartition(parallelism).mapInPandas(fetch_batches, out_schema)
 
