@@ -52,7 +52,7 @@ def _copy_files(spark, src, dst):
             jvm.org.apache.hadoop.fs.FileUtil.copy(fs, st.getPath(), fs, jvm.org.apache.hadoop.fs.Path(f"{dst}/{src.rsplit('=', 1)[-1]}-{name}"), False, conf)
 
 
-@pytest.mark.parametrize("kind", ["append", "upsert", "counts"])
+@pytest.mark.parametrize("kind", ["append", "upsert", "counts", "daily", "quality"])
 def test_restart_resumes_without_loss_or_repeats(spark, data_root, scratch_dir, kind):
     data_dir = os.path.join(data_root, "sf0.01")
     schema, slices = _split_landing(spark, data_dir, f"{scratch_dir}/slices")
@@ -66,6 +66,11 @@ def test_restart_resumes_without_loss_or_repeats(spark, data_root, scratch_dir,
             S.anonymize_append(stream, out, ckpt)
         elif kind == "upsert":
             S.merge_upsert(stream, out, ckpt)
+        elif kind == "daily":
+            S.daily_window_counts(stream, out, ckpt)
+        elif kind == "quality":
+            codes = spark.read.parquet(os.path.join(data_dir, "country_codes.parquet"))
+            S.quality_counters(stream, codes, out, ckpt)
         else:
             S.gmail_country_counts(stream, out, ckpt)
 
@@ -77,10 +82,14 @@ def test_restart_resumes_without_loss_or_repeats(spark, data_root, scratch_dir,
     run()
     run()
     result = spark.read.parquet(out) if kind == "append" else latest_snapshot(spark, out)
+    if kind == "quality":
+        result = S.rule_rows(result)
     reference = {
         "append": demo_sql.ANONYMIZED_FLAT_SQL,
         "upsert": stg_sql.NEWEST_PER_ID_SQL,
         "counts": demo_sql.GMAIL_USERS_BY_COUNTRY_SQL,
+        "daily": sql.DAILY_WINDOW_COUNTS_SQL,
+        "quality": sql.ROW_RULE_COUNTERS_SQL,
     }[kind]
     assert_same(result, data_dir, reference)
 
