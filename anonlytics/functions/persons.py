@@ -88,10 +88,14 @@ def band_lower_bound(band: Column | str) -> Column:
     return F.regexp_extract(_col(band), r"^\[([0-9]+)-", 1).try_cast("int")
 
 
-def birthday_verdict(birthday: Column | str, as_of: dt.date = DEFAULT_AS_OF) -> Column:
-    """'null', 'malformed', 'future' or 'ok' for birthday text."""
+def birthday_verdict(birthday: Column | str, as_of: dt.date = DEFAULT_AS_OF, birth: Column | None = None) -> Column:
+    """'null', 'malformed', 'future' or 'ok' for birthday text.
+
+    ``birth`` may name the already parsed date (see ``with_birth_date``) so the
+    text is not parsed again.
+    """
     b = _col(birthday)
-    d = parse_birth_date(b)
+    d = birth if birth is not None else parse_birth_date(b)
     return (
         F.when(b.isNull(), F.lit("null"))
         .when(d.isNull(), F.lit("malformed"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from anonlytics.functions.persons import (
     band_of_age,
+    birthday_verdict,
     country_key,
     domain_key,
     email_domain as email_domain_col,
@@ -64,15 +65,9 @@ def _aged(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:
     return with_age(read_persons(spark, data_dir), "birthday", as_of, "__age")
 
 
-def _verdict(birth: str = "__birth", as_of: dt.date = DEFAULT_AS_OF):
-    """'null', 'malformed', 'future' or 'ok' from the birthday text and its parsed date."""
-    d = F.col(birth)
-    return (
-        F.when(F.col("birthday").isNull(), F.lit("null"))
-        .when(d.isNull(), F.lit("malformed"))
-        .when(d > F.lit(as_of), F.lit("future"))
-        .otherwise(F.lit("ok"))
-    )
+def _verdict(as_of: dt.date = DEFAULT_AS_OF):
+    """The birthday verdict from the date parsed by ``with_birth_date``."""
+    return birthday_verdict("birthday", as_of, F.col("__birth"))
 
 
 # ---------------------------------------------------------------- anonymized views
