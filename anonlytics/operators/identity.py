@@ -2,13 +2,14 @@
 
 Connected components of the bipartite graph ids -- keys, found by min-label
 propagation: every key takes the smallest label among its ids, every id the
-smallest label among its keys, until no label changes. Labels start as the ids,
+smallest label among its keys and then the label of that label (pointer
+jumping), until no label changes. Labels start as the ids,
 so each component ends labelled with its smallest id. Each round is two joins
 and two partially aggregated group-bys. The edge list is written once and each
 round's labels (with a changed flag) are written as a table in the shared work
 folder, so every round reads finished tables, lineage stays one round long, and
-a lost executor costs at most one round. The number of rounds grows with the
-longest chain, not with the data.
+a lost executor costs at most one round. With pointer jumping the number of
+rounds grows with the logarithm of the longest chain, not with the data.
 """
 
 from __future__ import annotations
@@ -58,11 +59,18 @@ def connected_ids(ids: DataFrame, edges: DataFrame, work_dir: str, max_rounds: i
     for round_no in range(1, max_rounds + 1):
         key_labels = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("klabel"))
         from_keys = edges.join(key_labels, "key").groupBy("id").agg(F.min("klabel").alias("klabel"))
-        new_label = F.least("label", F.coalesce("klabel", "label"))
+        stepped = labels.join(from_keys, "id", "left").select(
+            "id", F.col("label").alias("old"), F.least("label", F.coalesce("klabel", "label")).alias("label")
+        )
+        # Pointer jumping: an id also takes the label of its label, which halves
+        # the remaining distance along a chain every round.
+        jumped = stepped.alias("a").join(
+            stepped.select(F.col("id").alias("via"), F.col("label").alias("via_label")),
+            F.col("a.label") == F.col("via"), "left",
+        ).select("id", "old", F.least("label", F.coalesce("via_label", "label")).alias("label"))
         path = f"{work_dir}/round={round_no}"
-        labels.join(from_keys, "id", "left").select(
-            "id", new_label.alias("label"), (new_label < F.col("label")).alias("changed")
-        ).write.mode("overwrite").parquet(path)
+        jumped.select("id", "label", (F.col("label") < F.col("old")).alias("changed")).write.mode(
+            "overwrite").parquet(path)
         written = spark.read.parquet(path)
         changed = written.where("changed").count()
         labels = written.select("id", "label")

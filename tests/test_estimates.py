@@ -160,3 +160,14 @@ def test_load_latency_within_rank_error(spark, data_dir):
             v = got[b][name]
             lo, hi = bisect.bisect_left(xs, v), bisect.bisect_right(xs, v)
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n + 1, (b, name)
+
+
+def test_long_chain_converges_in_few_rounds(spark, scratch_dir):
+    from anonlytics.operators.identity import identity_clusters
+
+    # Made-up persons: id i shares an e-mail with id i + 1, a chain of 300 ids.
+    rows = [(i, f"c{i}@chain.test", None) for i in range(1, 301)] + [(i + 1, f"c{i}@chain.test", None) for i in range(1, 300)]
+    df = spark.createDataFrame(rows, "id long, email string, phone string")
+    got = identity_clusters(df, max_rounds=20, work_dir=f"{scratch_dir}/rounds").collect()
+    assert len(got) == 300
+    assert {(r["cluster_id"], r["cluster_size"]) for r in got} == {(1, 300)}
