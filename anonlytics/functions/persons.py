@@ -125,3 +125,12 @@ def utc_day(ts: Column | str) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
     micros_per_day = 86_400_000_000
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / micros_per_day).cast("int"))
+
+
+def row_hash(columns: list[str]) -> Column:
+    """SHA-256 of the columns' JSON form (NULLs written out): equal rows, equal hashes.
+
+    Grouping by this 64-character key instead of the columns themselves moves a
+    fixed, small key through the shuffle however wide the rows are.
+    """
+    return F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in columns]), {"ignoreNullFields": "false"}), 256)

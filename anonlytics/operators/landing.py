@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from anonlytics.functions.persons import row_hash
 from anonlytics.operators.joins import lookup_join
 
 LANDING_META = ("batch_id", "loaded_ts", "source_file")
@@ -83,10 +84,14 @@ def load_latency(df: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def batch_summary(df: DataFrame) -> DataFrame:
     """Per batch: rows, distinct ids, files, repeated rows, run stamp, late rows, load time range.
 
-    Exact copies are collapsed first (one shuffle on the whole row), so repeated
-    rows are rows minus distinct rows, and every other figure is a weighted sum.
+    Exact copies are collapsed first, keyed by a hash of the whole row plus the
+    few columns the figures need, so the shuffle carries small keys rather than
+    whole rows; repeated rows are rows minus distinct rows, and every other
+    figure is a weighted sum.
     """
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    copies = df.groupBy(
+        "batch_id", "id", "source_file", "extracted_ts", "loaded_ts", row_hash(df.columns).alias("__row")
+    ).agg(F.count(F.lit(1)).alias("__copies"))
     runs = batch_runs(df)
     joined = lookup_join(copies, runs, "batch_id", how="inner")
     c = F.col("__copies")
@@ -103,9 +108,14 @@ def batch_summary(df: DataFrame) -> DataFrame:
 
 
 def id_conflicts(df: DataFrame, meta: tuple[str, ...] = LANDING_META) -> DataFrame:
-    """(id, extracted_ts) pairs carrying two or more distinct contents (all but landing columns)."""
+    """(id, extracted_ts) pairs carrying two or more distinct contents (all but landing columns).
+
+    Contents are compared through a hash of their JSON form, so only the key, the
+    extraction time and a 64-character digest are shuffled.
+    """
     content = [c for c in df.columns if c not in meta]
-    variants = df.groupBy(*content).agg(F.count(F.lit(1)).alias("__n"))
+    variants = df.groupBy("id", "extracted_ts", row_hash(content).alias("__content")).agg(
+        F.count(F.lit(1)).alias("__n"))
     return (
         variants.groupBy("id", "extracted_ts")
         .agg(F.count(F.lit(1)).alias("variants"), F.sum("__n").cast("bigint").alias("rows"))
