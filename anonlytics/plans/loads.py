@@ -84,14 +84,28 @@ def _mark_applied(spark: SparkSession, root: str, seq: int, batch_id: int) -> No
     fs.create(marker, True).close()
 
 
-def batches_staged(spark: SparkSession, landing: DataFrame, path: str) -> DataFrame:
-    """The landing rows written once, partitioned by batch, so each batch is read alone.
+def staged_batch_ids(spark: SparkSession, path: str) -> set[int]:
+    """Batch ids already staged under ``path`` (one ``batch_id=<id>`` folder each)."""
+    fs, base = _fs(spark, path)
+    if not fs.exists(base):
+        return set()
+    return {
+        int(st.getPath().getName().split("=", 1)[1])
+        for st in fs.listStatus(base)
+        if st.getPath().getName().startswith("batch_id=")
+    }
+
+
+def batches_staged(spark: SparkSession, landing: DataFrame, path: str, batch_ids: list[int]) -> DataFrame:
+    """The landing rows, partitioned by batch, so each batch is read alone.
 
-    Reading one batch then prunes to its folder instead of scanning the whole
-    landing table once per batch. A restart reuses the staged copy.
+    Batches not yet staged are written in one pass over the landing table; a
+    restart stages only batches that arrived since. Reading one batch then
+    prunes to its folder instead of scanning the whole landing table.
     """
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        landing.write.mode("overwrite").partitionBy("batch_id").parquet(path)
+    missing = sorted(set(batch_ids) - staged_batch_ids(spark, path))
+    if missing:
+        landing.where(F.col("batch_id").isin(missing)).write.mode("append").partitionBy("batch_id").parquet(path)
     return spark.read.schema(landing.schema).parquet(path).select(*landing.columns)
 
 
@@ -107,13 +121,14 @@ def upsert_batches_into(spark: SparkSession, landing: DataFrame, root: str, stop
     written by this call, only the newest ``keep_versions`` are kept, so storage
     does not grow with the number of batches.
     """
-    by_batch = batches_staged(spark, landing, f"{root}/landing_by_batch")
+    order = batch_order(landing)
+    by_batch = batches_staged(spark, landing, f"{root}/landing_by_batch", order)
     done = applied_batches(spark, root)
     done_ids = {b for _, b in done}
     seq = done[-1][0] if done else 0
     applied_now = 0
     written: list[int] = []
-    for batch_id in batch_order(by_batch):
+    for batch_id in order:
         if batch_id in done_ids:
             continue
         if stop_after is not None and applied_now >= stop_after:

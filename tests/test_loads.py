@@ -97,3 +97,12 @@ def test_backfill_is_idempotent_and_touches_only_the_range(spark, persons, scrat
     assert first == second
     for d in outside:
         assert sorted(os.listdir(f"{target}/{d}")) == stamps[d]
+
+
+def test_upsert_resume_picks_up_batches_landed_later(spark, persons, scratch_dir):
+    root = f"{scratch_dir}/staging_late"
+    first_batches = sorted(r["batch_id"] for r in persons.select("batch_id").distinct().collect())[:2]
+    early = persons.where(F.col("batch_id").isin(first_batches))
+    L.upsert_batches_into(spark, early, root)
+    final = L.upsert_batches_into(spark, persons, root)
+    assert _multiset(final) == _multiset(merge_by_key(persons))
