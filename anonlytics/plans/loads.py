@@ -109,17 +109,47 @@ def batches_staged(spark: SparkSession, landing: DataFrame, path: str, batch_ids
     return spark.read.schema(landing.schema).parquet(path).select(*landing.columns)
 
 
+def _committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` finished (its job commit leaves ``_SUCCESS``)."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def snapshot_at(spark: SparkSession, root: str, seq: int) -> DataFrame:
+    """The staging snapshot after the batch applied as number ``seq``.
+
+    A snapshot is a compacted base (all batches up to some ``b``) plus one delta
+    per later batch holding that batch's own winners. The winner order is a total
+    order, so newest-wins over base and deltas gives the same rows as applying the
+    batches one after another.
+    """
+    fs, base_dir = _fs(spark, f"{root}/snapshot")
+    bases = []
+    if fs.exists(base_dir):
+        for st in fs.listStatus(base_dir):
+            name = st.getPath().getName()
+            if name.startswith("base=") and int(name[5:]) <= seq and _committed(spark, f"{root}/snapshot/{name}"):
+                bases.append(int(name[5:]))
+    base = max(bases, default=0)
+    paths = [f"{root}/snapshot/base={base}"] if base else []
+    paths += [f"{root}/snapshot/delta={k}" for k in range(base + 1, seq + 1)]
+    layers = spark.read.parquet(*paths)
+    return layers if len(paths) == 1 else merge_by_key(layers)
+
+
 def upsert_batches_into(spark: SparkSession, landing: DataFrame, root: str, stop_after: int | None = None,
-                        keep_versions: int = 2) -> DataFrame:
-    """Apply landing batches in order as newest-wins upserts into a versioned snapshot.
-
-    After batch k the snapshot is written to ``root/snapshot/v=k`` and the batch is
-    appended to the ``root/applied`` log. A restart reads the log and resumes at
-    the first unapplied batch; an applied batch is never applied again, and the
-    snapshot being read is never the one being written. ``stop_after`` applies at
-    most that many batches in this call (to stop between batches). Of the versions
-    written by this call, only the newest ``keep_versions`` are kept, so storage
-    does not grow with the number of batches.
+                        compact_every: int = 8) -> DataFrame:
+    """Apply landing batches in order as newest-wins upserts into a layered snapshot.
+
+    Applying batch number k writes only that batch's winners, one row per id, to
+    ``root/snapshot/delta=k`` and then appends the batch to the ``root/applied``
+    log, so a batch costs work in proportion to its own rows, not to the snapshot.
+    Every ``compact_every`` batches, and at the end of the call, the base and its
+    deltas are merged into a new base ``root/snapshot/base=k``; readers pick only
+    bases whose write committed. A restart reads the log and resumes at the first
+    unapplied batch; an applied batch is never applied again, and no folder that a
+    snapshot is read from is ever rewritten. ``stop_after`` applies at most that
+    many batches in this call (to stop between batches). Bases and deltas this call
+    wrote are removed once a newer base covers them.
     """
     order = batch_order(landing)
     by_batch = batches_staged(spark, landing, f"{root}/landing_by_batch", order)
@@ -127,26 +157,37 @@ def upsert_batches_into(spark: SparkSession, landing: DataFrame, root: str, stop
     done_ids = {b for _, b in done}
     seq = done[-1][0] if done else 0
     applied_now = 0
-    written: list[int] = []
+    written: list[str] = []
+
+    def compact() -> None:
+        target = f"{root}/snapshot/base={seq}"
+        if _committed(spark, target):
+            return
+        snapshot_at(spark, root, seq).write.mode("overwrite").parquet(target)
+        for path in written:
+            remove_written(spark, path)
+        written.clear()
+        written.append(target)
+        log.info("compacted the staging snapshot at batch number %d", seq)
+
     for batch_id in order:
         if batch_id in done_ids:
             continue
         if stop_after is not None and applied_now >= stop_after:
             break
-        rows = by_batch.where(F.col("batch_id") == batch_id)
-        if seq > 0:
-            rows = spark.read.parquet(f"{root}/snapshot/v={seq}").unionByName(rows)
         seq += 1
-        merge_by_key(rows).write.mode("overwrite").parquet(f"{root}/snapshot/v={seq}")
+        delta = f"{root}/snapshot/delta={seq}"
+        merge_by_key(by_batch.where(F.col("batch_id") == batch_id)).write.mode("overwrite").parquet(delta)
         _mark_applied(spark, root, seq, batch_id)
-        written.append(seq)
-        while len(written) > max(keep_versions, 1):
-            remove_written(spark, f"{root}/snapshot/v={written.pop(0)}")
+        written.append(delta)
         applied_now += 1
-        log.info("applied batch %s as snapshot version %d", batch_id, seq)
+        log.info("applied batch %s as batch number %d", batch_id, seq)
+        if seq % max(compact_every, 1) == 0:
+            compact()
     if seq == 0:
         return spark.createDataFrame([], landing.schema)
-    return spark.read.parquet(f"{root}/snapshot/v={seq}")
+    compact()
+    return spark.read.parquet(f"{root}/snapshot/base={seq}")
 
 
 def upsert_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,6 +72,21 @@ def test_upsert_batches_equals_merge_and_resumes(spark, persons, scratch_dir, da
     assert _multiset(final) == _multiset(merge_by_key(persons))
 
 
+def test_upsert_layers_compact_and_resume_across_a_base(spark, persons, scratch_dir):
+    root = f"{scratch_dir}/staging_layers"
+    L.upsert_batches_into(spark, persons, root, stop_after=3, compact_every=2)
+    assert [s for s, _ in L.applied_batches(spark, root)] == [1, 2, 3]
+    after_three = L.snapshot_at(spark, root, 3)
+    first_three = [b for _, b in L.applied_batches(spark, root)]
+    assert _multiset(after_three) == _multiset(merge_by_key(persons.where(F.col("batch_id").isin(first_three))))
+    final = L.upsert_batches_into(spark, persons, root, compact_every=2)
+    assert _multiset(final) == _multiset(merge_by_key(persons))
+    last = L.applied_batches(spark, root)[-1][0]
+    layers = sorted(os.listdir(f"{root}/snapshot"))
+    assert f"base={last}" in layers
+    assert not [d for d in layers if d.startswith("delta=") and int(d[6:]) > 3]
+
+
 def test_incremental_append_uses_target_cursor(spark, persons, scratch_dir):
     cutoff = dt.datetime(2025, 3, 1, tzinfo=UTC)
     target = f"{scratch_dir}/target"
