@@ -4,7 +4,10 @@ Connected components of the bipartite graph ids -- keys, found by min-label
 propagation: every key takes the smallest label among its ids, every id the
 smallest label among its keys and then the label of that label (pointer
 jumping), until no label changes. Labels start as the ids,
-so each component ends labelled with its smallest id. Each round is two joins
+so each component ends labelled with its smallest id. A key held by one id only
+links nothing, so such keys are dropped before the rounds: the rounds then touch
+only ids that share some key with another id (about a tenth of them in typical
+person data), and every other id is its own cluster of one. Each round is two joins
 and two partially aggregated group-bys. The edge list is written once and each
 round's labels (with a changed flag) are written as a table in the shared work
 folder, so every round reads finished tables, lineage stays one round long, and
@@ -49,6 +52,18 @@ def link_edges(df: DataFrame) -> DataFrame:
     )
 
 
+def shared_edges(edges: DataFrame) -> DataFrame:
+    """The (id, key) pairs whose key is held by at least two distinct ids.
+
+    ``edges`` must be distinct pairs. The per-key counts are partially aggregated
+    before their shuffle, and the semi join is an equi-join on the key, so a key
+    held by a large share of all rows is split by adaptive skew-join handling
+    rather than gathered into one task.
+    """
+    shared = edges.groupBy("key").agg(F.count(F.lit(1)).alias("ids")).where(F.col("ids") > 1)
+    return edges.join(shared.select("key"), "key", "left_semi")
+
+
 def connected_ids(ids: DataFrame, edges: DataFrame, work_dir: str, max_rounds: int = 100) -> DataFrame:
     """(id, label) with label = the smallest id of the id's component.
 
@@ -86,11 +101,14 @@ def identity_clusters(df: DataFrame, max_rounds: int = 100, work_dir: str | None
     """One row per distinct id: its cluster (smallest linked id) and the cluster's size."""
     spark = df.sparkSession
     work = work_dir or new_job_dir(spark, "identity_rounds")
-    link_edges(df).write.mode("overwrite").parquet(f"{work}/edges")
+    shared_edges(link_edges(df)).write.mode("overwrite").parquet(f"{work}/edges")
     edges = spark.read.parquet(f"{work}/edges")
+    linked = connected_ids(edges.select("id").distinct(), edges, f"{work}/labels", max_rounds)
+    sizes = linked.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
+    clustered = linked.join(sizes, "label")
     ids = df.select("id").where(F.col("id").isNotNull()).distinct()
-    labels = connected_ids(ids, edges, f"{work}/labels", max_rounds)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        "id", F.col("label").alias("cluster_id"), F.col("cluster_size").cast("bigint")
+    return ids.join(clustered, "id", "left").select(
+        "id",
+        F.coalesce("label", "id").alias("cluster_id"),
+        F.coalesce(F.col("cluster_size").cast("bigint"), F.lit(1).cast("bigint")).alias("cluster_size"),
     )

@@ -171,3 +171,20 @@ def test_long_chain_converges_in_few_rounds(spark, scratch_dir):
     got = identity_clusters(df, max_rounds=20, work_dir=f"{scratch_dir}/rounds").collect()
     assert len(got) == 300
     assert {(r["cluster_id"], r["cluster_size"]) for r in got} == {(1, 300)}
+
+
+def test_identity_clusters_skip_keys_of_one_id(spark, scratch_dir):
+    from anonlytics.operators.identity import identity_clusters
+
+    # Made-up persons: ids 1-40 share one phone (a hot key), id 50 repeats its own
+    # e-mail, id 60 has no usable key, 70 and 71 share an e-mail in different case,
+    # and a row without an id carries the hot phone too.
+    rows = [(i, f"p{i}@x.test", "+1 555-0100-00") for i in range(1, 41)]
+    rows += [(50, "solo@x.test", None), (50, " SOLO@x.test ", "12"), (60, "no-at-sign", "123")]
+    rows += [(70, "Pair@x.test", None), (71, "pair@X.TEST", None), (None, "p1@x.test", "15550100000")]
+    df = spark.createDataFrame(rows, "id long, email string, phone string")
+    got = {r["id"]: (r["cluster_id"], r["cluster_size"])
+           for r in identity_clusters(df, work_dir=f"{scratch_dir}/one-id-keys").collect()}
+    expected = _union_find_clusters([r for r in rows if r[0] is not None])
+    assert got == expected
+    assert got[1] == (1, 40) and got[50] == (50, 1) and got[60] == (60, 1) and got[71] == (70, 2)
