@@ -1,31 +1,17 @@
 """Identity clusters: person ids linked by a shared normalized e-mail or phone number.
 
-Connected components of the bipartite graph ids -- keys, found by min-label
-propagation: every key takes the smallest label among its ids, every id the
-smallest label among its keys and then the label of that label (pointer
-jumping), until no label changes. Labels start as the ids,
-so each component ends labelled with its smallest id. A key held by one id only
-links nothing, so such keys are dropped before the rounds: the rounds then touch
-only ids that share some key with another id (about a tenth of them in typical
-person data), and every other id is its own cluster of one. Each round is two joins
-and two partially aggregated group-bys. The edge list is written once and each
-round's labels (with a changed flag) are written as a table in the shared work
-folder, so every round reads finished tables, lineage stays one round long, and
-a lost executor costs at most one round. With pointer jumping the number of
-rounds grows with the logarithm of the longest chain, not with the data.
+A key held by one id links nothing and is dropped first. Each remaining key ties its ids
+to the smallest of them, one link per (id, key) pair rather than one per pair of ids, and
+the clusters are the connected components of those links.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from anonlytics.operators.components import connected_components
 from anonlytics.settings import new_job_dir
-from anonlytics.sources.sinks import remove_written
-
-log = logging.getLogger(__name__)
 
 MIN_PHONE_DIGITS = 7
 
@@ -52,63 +38,28 @@ def link_edges(df: DataFrame) -> DataFrame:
     )
 
 
-def shared_edges(edges: DataFrame) -> DataFrame:
-    """The (id, key) pairs whose key is held by at least two distinct ids.
+def key_links(edges: DataFrame) -> DataFrame:
+    """(id, smallest) for every id that shares a key with a smaller id.
 
-    ``edges`` must be distinct pairs. The per-key counts are partially aggregated
-    before their shuffle, and the semi join is an equi-join on the key, so a key
-    held by a large share of all rows is split by adaptive skew-join handling
-    rather than gathered into one task.
+    ``edges`` must be distinct pairs. The per-key minima are partially aggregated before
+    their shuffle, and the join is an equi-join on the key, so a key held by a large share
+    of all rows is split by adaptive skew-join handling rather than gathered into one task.
     """
-    shared = edges.groupBy("key").agg(F.count(F.lit(1)).alias("ids")).where(F.col("ids") > 1)
-    return edges.join(shared.select("key"), "key", "left_semi")
+    shared = edges.groupBy("key").agg(F.min("id").alias("smallest"), F.count(F.lit(1)).alias("ids"))
+    return (edges.join(shared.where(F.col("ids") > 1), "key")
+            .where(F.col("id") > F.col("smallest")).select("id", "smallest"))
 
 
-def connected_ids(ids: DataFrame, edges: DataFrame, work_dir: str, max_rounds: int = 100) -> DataFrame:
-    """(id, label) with label = the smallest id of the id's component.
-
-    ``edges`` should already be a written table; round tables go to ``work_dir``.
-    """
-    spark = ids.sparkSession
-    labels = ids.select("id", F.col("id").alias("label"))
-    for round_no in range(1, max_rounds + 1):
-        key_labels = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("klabel"))
-        from_keys = edges.join(key_labels, "key").groupBy("id").agg(F.min("klabel").alias("klabel"))
-        stepped = labels.join(from_keys, "id", "left").select(
-            "id", F.col("label").alias("old"), F.least("label", F.coalesce("klabel", "label")).alias("label")
-        )
-        # Pointer jumping: an id also takes the label of its label, which halves
-        # the remaining distance along a chain every round.
-        jumped = stepped.alias("a").join(
-            stepped.select(F.col("id").alias("via"), F.col("label").alias("via_label")),
-            F.col("a.label") == F.col("via"), "left",
-        ).select("id", "old", F.least("label", F.coalesce("via_label", "label")).alias("label"))
-        path = f"{work_dir}/round={round_no}"
-        jumped.select("id", "label", (F.col("label") < F.col("old")).alias("changed")).write.mode(
-            "overwrite").parquet(path)
-        written = spark.read.parquet(path)
-        changed = written.where("changed").count()
-        labels = written.select("id", "label")
-        if round_no > 2:
-            remove_written(spark, f"{work_dir}/round={round_no - 2}")
-        log.info("identity round %d: %d labels changed", round_no, changed)
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
-
-
-def identity_clusters(df: DataFrame, max_rounds: int = 100, work_dir: str | None = None) -> DataFrame:
+def identity_clusters(df: DataFrame, work_dir: str | None = None) -> DataFrame:
     """One row per distinct id: its cluster (smallest linked id) and the cluster's size."""
     spark = df.sparkSession
     work = work_dir or new_job_dir(spark, "identity_rounds")
-    shared_edges(link_edges(df)).write.mode("overwrite").parquet(f"{work}/edges")
-    edges = spark.read.parquet(f"{work}/edges")
-    linked = connected_ids(edges.select("id").distinct(), edges, f"{work}/labels", max_rounds)
-    sizes = linked.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    clustered = linked.join(sizes, "label")
+    linked = connected_components(key_links(link_edges(df)), f"{work}/rounds")
+    sizes = linked.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    clustered = linked.join(sizes, "component")
     ids = df.select("id").where(F.col("id").isNotNull()).distinct()
     return ids.join(clustered, "id", "left").select(
         "id",
-        F.coalesce("label", "id").alias("cluster_id"),
-        F.coalesce(F.col("cluster_size").cast("bigint"), F.lit(1).cast("bigint")).alias("cluster_size"),
+        F.coalesce("component", "id").alias("cluster_id"),
+        F.coalesce("cluster_size", F.lit(1)).cast("bigint").alias("cluster_size"),
     )

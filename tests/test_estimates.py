@@ -6,6 +6,7 @@ import bisect
 import collections
 import math
 import os
+import random
 import re
 
 import duckdb
@@ -162,13 +163,27 @@ def test_load_latency_within_rank_error(spark, data_dir):
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n + 1, (b, name)
 
 
-def test_long_chain_converges_in_few_rounds(spark, scratch_dir):
+def test_long_shuffled_chain_ends_in_few_rounds(spark, scratch_dir):
+    from anonlytics.operators.components import connected_components
+
+    ids = list(range(5000))
+    random.Random(7).shuffle(ids)
+    chain = spark.createDataFrame(list(zip(ids, ids[1:])) + [(9001, 9002), (9002, 9002), (None, 9002)], "a long, b long")
+    got = {r["id"]: r["component"] for r in connected_components(chain, scratch_dir).collect()}
+    assert got == {**{i: 0 for i in range(5000)}, 9001: 9001, 9002: 9001}
+    last_round = max(int(name.split("=")[1]) for name in os.listdir(scratch_dir))
+    assert last_round < 20
+    none = connected_components(chain.where("a = -1"), f"{scratch_dir}/empty")
+    assert none.count() == 0
+
+
+def test_identity_clusters_follow_a_chain(spark, scratch_dir):
     from anonlytics.operators.identity import identity_clusters
 
     # Made-up persons: id i shares an e-mail with id i + 1, a chain of 300 ids.
     rows = [(i, f"c{i}@chain.test", None) for i in range(1, 301)] + [(i + 1, f"c{i}@chain.test", None) for i in range(1, 300)]
     df = spark.createDataFrame(rows, "id long, email string, phone string")
-    got = identity_clusters(df, max_rounds=20, work_dir=f"{scratch_dir}/rounds").collect()
+    got = identity_clusters(df, work_dir=f"{scratch_dir}/rounds").collect()
     assert len(got) == 300
     assert {(r["cluster_id"], r["cluster_size"]) for r in got} == {(1, 300)}
 
