@@ -1,12 +1,12 @@
 """Packing documents into fixed-size training sequences.
 
-Documents go to tiers by length. A long document first fills whole windows of its own. What
-is left of it, and every shorter document, waits in its tier. Windows are opened from the
-longest tier down; each takes the longest waiting piece that still fits, from its own tier
-first and then from shorter ones. A gap that nothing fits is closed by cutting the next
-piece, so only the last window of a task can hold padding worth naming. Finished windows are
-dealt to step groups of equal count so that attention cost (the sum of squared lengths)
-is nearly equal in each.
+Documents go to tiers by length, one tier for each context size. A long document first fills
+whole windows of its own. What is left of it, and every shorter document, waits in its tier.
+Windows are opened from the longest tier down, each as long as its tier's context size. A window
+takes the longest waiting piece that still fits, from its own tier first and then from shorter
+ones; what nothing fits is filled by cutting the next piece. So only the last window of a task
+can hold padding. Finished windows are dealt to step groups of equal count so that length and
+attention cost (the sum of squared lengths) are nearly equal in each.
 
 Each task packs the documents of its own partition, holding a bounded number of windows, so
 no document is shuffled and a lost task is simply packed again.
@@ -26,8 +26,6 @@ from anonlytics.llm.tokenizing import ID_BYTES, tokenizer_of
 
 WINDOW = 4096
 TIERS = (512, 1024, 2048, 4096)
-# A gap of up to this many tokens is padded; a larger one is filled by cutting a piece.
-MAX_GAP = 8
 STEP_SEQUENCES = 8
 # Windows' worth of tokens that a task gathers before it packs them.
 LOOKAHEAD = 512
@@ -75,12 +73,13 @@ class _Tiers:
         return None
 
     def window(self) -> list[_Piece]:
-        """Fill one window from the waiting pieces."""
-        pieces, gap = [], WINDOW
+        """Fill one window of the longest waiting piece's context size."""
+        pieces = [self.longest()]
+        gap = TIERS[bisect.bisect_left(TIERS, pieces[0].length)] - pieces[0].length
         while gap and (piece := self.longest(gap)):
             pieces.append(piece)
             gap -= piece.length
-        if gap > MAX_GAP and (piece := self.longest()):
+        if gap and (piece := self.longest()):
             head, rest = piece.cut(gap)
             pieces.append(head)
             self.add(rest)

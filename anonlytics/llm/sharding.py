@@ -10,7 +10,7 @@ the remaining groups are cut for the remaining shards.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from anonlytics.llm.numbering import add_running_total
@@ -58,6 +58,19 @@ def plan_shards(sizes: dict[int, int], shards: int) -> dict[int, int]:
     return {g: s for s, g in enumerate(alone)} | {g: len(alone) + s for g, s in zip(left, runs)}
 
 
+def shard_column(group: Column, plan: dict[int, int]) -> Column:
+    """The planned shard of ``group``, from the first group of each run of groups in one shard."""
+    starts, before = [], None
+    for g, shard in sorted(plan.items()):
+        if shard != before:
+            starts.append((g, shard))
+            before = shard
+    found = F.lit(0)
+    for g, shard in starts:
+        found = F.when(group >= g, shard).otherwise(found)
+    return found
+
+
 def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
     """Deal all documents to ``shards`` shards of nearly equal bytes.
 
@@ -77,7 +90,5 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
         new_job_dir(docs.sparkSession, "shard_sizes"))
     sizes = {r["text_group"]: r["size"]
              for r in sized.groupBy("text_group").agg(F.sum("size").alias("size")).collect()}
-    plan = plan_shards(sizes, shards)
-    shard_of = F.lit([plan.get(g, 0) for g in range(GROUPS)])
-    dealt = sized.withColumn("shard", F.get(shard_of, F.col("text_group")))
+    dealt = sized.withColumn("shard", shard_column(F.col("text_group"), plan_shards(sizes, shards)))
     return add_running_total(dealt, "shard", "doc_id", F.lit(1), "slot").drop("text_group")
