@@ -35,7 +35,8 @@ PATTERNS = {
     "card": r"(?<![\w.-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)",
     "name": rf"{_TITLE}\p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+){{0,2}}",
 }
-PERSONAL_DATA = "|".join(PATTERNS.values())
+# All of them start where a word does, which spares most positions of a text.
+PERSONAL_DATA = rf"(?<!\w)(?:{'|'.join(PATTERNS.values())})"
 # What a surrogate takes over unchanged: what says which kind of value follows.
 _LEAD = rf"^(?:{_TITLE}|{_SECRET}|AKIA|{_COUNTRY})"
 KEY_SETTING = "spark.anonlytics.surrogateKey"
