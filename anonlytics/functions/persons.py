@@ -44,6 +44,11 @@ def is_provider(domain: Column | str, provider: str = "gmail") -> Column:
     return F.lower(_col(domain)).startswith(provider.lower() + ".")
 
 
+def trim_white_space(text: Column) -> Column:
+    """``text`` without spaces, tabs and line breaks at both ends."""
+    return F.btrim(text, F.lit(" \t\n\v\f\r"))
+
+
 def country_key(country: Column | str) -> Column:
     """Lower-cased, untrimmed country name: case variants merge, blanks do not."""
     return F.lower(_col(country))

@@ -21,16 +21,15 @@ RETRY_SLEEP_S = 60.0
 THROTTLE_S = 0.5
 
 
-def is_json_object(body: Column) -> Column:
-    """True when the text parses as a JSON object."""
-    return F.coalesce(F.json_object_keys(body).isNotNull(), F.lit(False))
+def is_json(body: Column) -> Column:
+    """True when the whole text is one JSON value."""
+    wrapped = F.concat(F.lit("["), body, F.lit("]"))
+    return F.coalesce(F.try_parse_json(wrapped).isNotNull() & (F.json_array_length(wrapped) == 1), F.lit(False))
 
 
-def is_json(body: Column) -> Column:
-    """True when the text parses as a JSON object or array."""
-    return F.coalesce(
-        F.json_object_keys(body).isNotNull() | F.json_array_length(body).isNotNull(), F.lit(False)
-    )
+def is_json_object(body: Column) -> Column:
+    """True when the whole text is one JSON object."""
+    return is_json(body) & F.json_object_keys(body).isNotNull()
 
 
 def distinct_attempts(log: DataFrame) -> DataFrame:
@@ -45,7 +44,8 @@ def selected_pages(log: DataFrame, object_only: bool = True) -> DataFrame:
     parsed with the declared schema (``env``).
     """
     ok_body = is_json_object(F.col("body")) if object_only else is_json(F.col("body"))
-    candidates = distinct_attempts(log).where(
+    # Copies of a log row share their attempt, so the choice below takes one of them.
+    candidates = log.where(
         (F.col("attempt") <= MAX_ATTEMPTS) & (F.col("http_status") == 200) & F.col("error").isNull() & ok_body
     )
     first = candidates.groupBy("request_id").agg(
@@ -72,7 +72,7 @@ def envelope_filter(log: DataFrame) -> DataFrame:
 
 def dropped_pages(log: DataFrame) -> DataFrame:
     """Requests whose page was dropped, counted by the first reason that applies."""
-    requests = distinct_attempts(log).select("request_id").distinct()
+    requests = log.select("request_id").distinct()
     pages = selected_pages(log)
     joined = requests.join(pages, "request_id", "left")
     env = F.col("env")

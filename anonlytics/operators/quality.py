@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from anonlytics.functions.persons import with_birth_date
+from anonlytics.functions.persons import trim_white_space, with_birth_date
 from anonlytics.operators.joins import lookup_join
 from anonlytics.operators.reshape import leaf_paths, path_column
 from anonlytics.settings import DEFAULT_AS_OF
@@ -41,17 +41,17 @@ ROW_RULES = [
 
 
 def _blank(c: Column) -> Column:
-    return c.isNull() | (F.trim(c) == "")
+    return c.isNull() | (trim_white_space(c) == "")
 
 
 def code_key(df_code: Column | None = None) -> Column:
     """Normalized country code: upper-cased and trimmed."""
-    return F.upper(F.trim(df_code if df_code is not None else F.col("address.country_code")))
+    return F.upper(trim_white_space(df_code if df_code is not None else F.col("address.country_code")))
 
 
 def name_key() -> Column:
     """Normalized country name: lower-cased and trimmed."""
-    return F.lower(F.trim(F.col("address.country")))
+    return F.lower(trim_white_space(F.col("address.country")))
 
 
 def row_failures(as_of: dt.date = DEFAULT_AS_OF, timely_days: int = 30, birth: str = "__birth") -> dict[str, Column]:
@@ -144,7 +144,7 @@ def completeness_profile(df: DataFrame) -> DataFrame:
     for i, (path, dtype) in enumerate(leaves):
         c = path_column(path)
         aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
-        blank = F.count_if(F.trim(c) == "") if isinstance(dtype, T.StringType) else F.lit(0).cast("bigint")
+        blank = F.count_if(trim_white_space(c) == "") if isinstance(dtype, T.StringType) else F.lit(0).cast("bigint")
         aggs.append(blank.alias(f"b{i}"))
     wide = df.agg(*aggs)
     entries = ", ".join(f"'{'.'.join(p)}', `n{i}`, CAST(`b{i}` AS BIGINT)" for i, (p, _) in enumerate(leaves))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from anonlytics.functions.persons import trim_white_space
 from anonlytics.operators.anonymize import SchemaConflictError
 from anonlytics.operators.joins import lookup_join
 from anonlytics.settings import DEFAULT_RUN_TS, format_run_ts
@@ -59,7 +60,7 @@ def stamp_extracted_ts(
 
 def blank_to_null(c: Column) -> Column:
     """Trim white space at both ends; an empty result becomes NULL."""
-    t = F.trim(c)
+    t = trim_white_space(c)
     return F.when(t != "", t)
 
 

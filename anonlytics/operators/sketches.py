@@ -5,9 +5,7 @@
   exact while a group holds few distinct values (the sketch starts as a list);
 * quantiles use Spark's Greenwald-Khanna ``percentile_approx`` with a relative
   rank error of 1 / accuracy;
-* heavy hitters come from the partially aggregated per-domain counts, whose
-  map-side hash tables spill instead of growing without bound; the counts are
-  exact, which meets any stated error bound.
+* heavy hitters come from a frequent-items sketch (``approx_top_k``) with a fixed number of counters.
 """
 
 from __future__ import annotations
@@ -19,6 +17,8 @@ from pyspark.sql import functions as F
 HLL_LG_K = 14
 # Rank accuracy of percentile_approx: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
+# Counters of the frequent-items sketch; a count is off by at most about 3 rows in this many.
+TRACKED_ITEMS = 10_000
 
 
 def approx_distinct(value: Column, lg_k: int = HLL_LG_K) -> Column:
@@ -48,16 +48,21 @@ def approx_quantiles_by(df: DataFrame, key: Column, value: Column, key_name: str
 
 def heavy_hitters(df: DataFrame, item: Column, share: float = 0.01, item_name: str = "domain",
                   count_name: str = "rows_est") -> DataFrame:
-    """Items holding at least ``share`` of all rows (NULL items count in the total only).
+    """Items holding about ``share`` of all rows or more (NULL items count in the total only).
 
-    The items are counted with one partially aggregated group-by; the total is a
-    row count that reads no columns, used as a scalar subquery.
+    One pass with a sketch of ``TRACKED_ITEMS`` counters, however many items there are.
     """
-    counts = df.groupBy(item.alias(item_name)).agg(F.count(F.lit(1)).alias(count_name))
-    total = df.agg(F.count(F.lit(1))).scalar()
-    return counts.where(F.col(item_name).isNotNull() & (F.col(count_name) >= total * share))
+    sketch = F.call_function("approx_top_k", item, F.lit(int(2 / share)), F.lit(TRACKED_ITEMS))
+    found = df.agg(F.count(F.lit(1)).alias("total"), sketch.alias("top")).select("total", F.inline("top"))
+    return found.where(F.col("item").isNotNull() & (F.col("count") >= F.col("total") * share)).select(
+        F.col("item").alias(item_name), F.col("count").alias(count_name))
 
 
 def bernoulli_sample(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Each row kept independently with probability ``fraction``; reproducible for a seed and input."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Rows of a table read from files, each kept independently with probability ``fraction``.
+
+    A row is drawn by its file's name and its number there, so the same seed and input give the
+    same sample however the files are split among tasks.
+    """
+    draw = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return df.where(F.pmod(draw, F.lit(1_000_000_000)) < int(fraction * 1_000_000_000))

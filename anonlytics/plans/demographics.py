@@ -37,6 +37,7 @@ from anonlytics.operators.privacy_checks import (
 from anonlytics.operators.reshape import flatten_structs as flatten_op
 from anonlytics.operators.reshape import stamp_extracted_ts as stamp_op
 from anonlytics.operators.reshape import standardize as standardize_op
+from anonlytics.plans.report_sql import DEMOGRAPHIC_ANSWERS, select_from
 from anonlytics.settings import DEFAULT_AS_OF, DEFAULT_RUN_TS, new_job_dir
 from anonlytics.sources.sinks import materialize
 from anonlytics.sources.tables import read_persons, read_table
@@ -345,3 +346,10 @@ def reporting_mart(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_
 def demographic_cube(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Persons and Gmail users by country and band, with subtotals and a total."""
     return R.demographic_cube(anonymized_flat(read_persons(spark, data_dir), as_of))
+
+
+def sql_over_frame(spark: SparkSession, data_dir: str, statement: str = DEMOGRAPHIC_ANSWERS, country: str = "germany",
+                   provider: str = "gmail", k: int = 3) -> DataFrame:
+    """A SELECT over the anonymized table, by default the four demographic answers."""
+    flat = anonymized_flat(read_persons(spark, data_dir))
+    return select_from(flat, statement, country=country, provider=provider, k=k)

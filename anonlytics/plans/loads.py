@@ -84,31 +84,6 @@ def _mark_applied(spark: SparkSession, root: str, seq: int, batch_id: int) -> No
     fs.create(marker, True).close()
 
 
-def staged_batch_ids(spark: SparkSession, path: str) -> set[int]:
-    """Batch ids already staged under ``path`` (one ``batch_id=<id>`` folder each)."""
-    fs, base = _fs(spark, path)
-    if not fs.exists(base):
-        return set()
-    return {
-        int(st.getPath().getName().split("=", 1)[1])
-        for st in fs.listStatus(base)
-        if st.getPath().getName().startswith("batch_id=")
-    }
-
-
-def batches_staged(spark: SparkSession, landing: DataFrame, path: str, batch_ids: list[int]) -> DataFrame:
-    """The landing rows, partitioned by batch, so each batch is read alone.
-
-    Batches not yet staged are written in one pass over the landing table; a
-    restart stages only batches that arrived since. Reading one batch then
-    prunes to its folder instead of scanning the whole landing table.
-    """
-    missing = sorted(set(batch_ids) - staged_batch_ids(spark, path))
-    if missing:
-        landing.where(F.col("batch_id").isin(missing)).write.mode("append").partitionBy("batch_id").parquet(path)
-    return spark.read.schema(landing.schema).parquet(path).select(*landing.columns)
-
-
 def _committed(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` finished (its job commit leaves ``_SUCCESS``)."""
     return path_exists(spark, f"{path}/_SUCCESS")
@@ -143,8 +118,7 @@ def upsert_batches_into(spark: SparkSession, landing: DataFrame, root: str, stop
     Applying batch number k writes only that batch's winners, one row per id, to
     ``root/snapshot/delta=k`` and then appends the batch to the ``root/applied``
     log, so a batch costs work in proportion to its own rows, not to the snapshot.
-    Every ``compact_every`` batches, and at the end of the call, the base and its
-    deltas are merged into a new base ``root/snapshot/base=k``; readers pick only
+    Every ``compact_every`` batches the base and its deltas are merged into a new base ``root/snapshot/base=k``; readers pick only
     bases whose write committed. A restart reads the log and resumes at the first
     unapplied batch; an applied batch is never applied again, and no folder that a
     snapshot is read from is ever rewritten. ``stop_after`` applies at most that
@@ -152,7 +126,6 @@ def upsert_batches_into(spark: SparkSession, landing: DataFrame, root: str, stop
     wrote are removed once a newer base covers them.
     """
     order = batch_order(landing)
-    by_batch = batches_staged(spark, landing, f"{root}/landing_by_batch", order)
     done = applied_batches(spark, root)
     done_ids = {b for _, b in done}
     seq = done[-1][0] if done else 0
@@ -177,7 +150,7 @@ def upsert_batches_into(spark: SparkSession, landing: DataFrame, root: str, stop
             break
         seq += 1
         delta = f"{root}/snapshot/delta={seq}"
-        merge_by_key(by_batch.where(F.col("batch_id") == batch_id)).write.mode("overwrite").parquet(delta)
+        merge_by_key(landing.where(F.col("batch_id") == batch_id)).write.mode("overwrite").parquet(delta)
         _mark_applied(spark, root, seq, batch_id)
         written.append(delta)
         applied_now += 1
@@ -186,8 +159,7 @@ def upsert_batches_into(spark: SparkSession, landing: DataFrame, root: str, stop
             compact()
     if seq == 0:
         return spark.createDataFrame([], landing.schema)
-    compact()
-    return spark.read.parquet(f"{root}/snapshot/base={seq}")
+    return snapshot_at(spark, root, seq)
 
 
 def upsert_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-VIEW = "anonymized_persons"
+VIEW = "df_anonymized_persons"
 
 GERMAN_GMAIL_SHARE = f"""
 SELECT try_divide(
@@ -54,3 +54,31 @@ def sql_answers(flat: DataFrame) -> dict[str, DataFrame]:
         "top_countries_limit": spark.sql(TOP_GMAIL_COUNTRIES_LIMIT),
         "count_over_age": spark.sql(PERSONS_OVER_60),
     }
+
+
+# All four answers in one table, for any country, provider and number of places.
+DEMOGRAPHIC_ANSWERS = f"""
+WITH persons AS (
+    SELECT lower(address_country) AS country, age_range,
+           coalesce(startswith(lower(email_domain), concat(lower(:provider), '.')), false) AS is_user
+    FROM {VIEW}
+), users AS (
+    SELECT country, count(*) AS users FROM persons WHERE is_user GROUP BY country
+), places AS (
+    SELECT country, CAST(users AS DOUBLE) AS users, rank() OVER (ORDER BY users DESC) AS with_ties,
+           row_number() OVER (ORDER BY users DESC, country ASC NULLS LAST) AS without_ties
+    FROM users
+)
+SELECT 'german_gmail_pct' AS metric, 1 AS position, CAST(NULL AS STRING) AS label,
+       try_divide(100.0D * count_if(is_user AND country = lower(:country)), count(*)) AS value FROM persons
+UNION ALL SELECT 'top_ranked', with_ties, country, users FROM places WHERE with_ties <= :k
+UNION ALL SELECT 'top_limit', without_ties, country, users FROM places WHERE without_ties <= :k
+UNION ALL SELECT 'over_60', 1, NULL,
+       CAST(count_if(try_cast(regexp_extract(age_range, '^\\\\[([0-9]+)-', 1) AS INT) > 60) AS DOUBLE) FROM persons
+"""
+
+
+def select_from(flat: DataFrame, statement: str, **parameters) -> DataFrame:
+    """Run any SELECT over ``flat``, which the statement calls ``df_anonymized_persons``."""
+    flat.createOrReplaceTempView(VIEW)
+    return flat.sparkSession.sql(statement, args=parameters)

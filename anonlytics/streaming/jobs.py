@@ -4,7 +4,7 @@ Every query runs from a checkpoint with a run-once ``availableNow`` trigger: it
 processes whatever input is there, records its progress, and a later run resumes
 where the last stopped. Sinks are exactly-once: the file sink for appends, and
 versioned snapshots (``streaming.snapshots``) for aggregates and upserts.
-Aggregates run in update mode behind a watermark, so their state can be evicted.
+No job uses a watermark, so no late row is ever dropped.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from anonlytics.operators.quality import ROW_RULES, row_failures, with_code_know
 from anonlytics.plans.demographics import anonymized_flat
 from anonlytics.settings import DEFAULT_AS_OF, DEFAULT_RUN_TS, new_job_dir
 from anonlytics.sources.tables import read_table
-from anonlytics.streaming.snapshots import latest_snapshot, replace_by_key, snapshot_writer
+from anonlytics.streaming.snapshots import committed_versions, latest_snapshot, replace_by_key, snapshot_writer
 
 
 def _stream_path(spark: SparkSession, path: str) -> str:
@@ -72,18 +72,39 @@ def gmail_country_counts(stream: DataFrame, root: str, checkpoint: str, provider
     )
 
 
-def dedup_within_watermark(stream: DataFrame, sink: str, checkpoint: str, delay: str = "30 days") -> None:
-    """Drop exact repeats of a row seen within ``delay`` of extraction time; append the rest.
+def append_new_rows(stream: DataFrame, sink: str, checkpoint: str) -> None:
+    """Append each arriving row to the table at ``sink`` unless an equal row is there already.
 
-    Rows are keyed by a SHA-256 of their JSON form, so the state keeps 64
-    characters per distinct row however wide the rows are.
+    Rows may be late by any time. Each micro-batch is compared with the stored rows of its own
+    extraction days only, by a SHA-256 of the row's JSON form. A batch has a folder of its own,
+    which a replay after a failure writes anew.
     """
-    keyed = stream.withColumn("__row_key", F.sha2(F.to_json(F.struct(*[F.col(c) for c in stream.columns])), 256))
-    deduped = keyed.withWatermark("extracted_ts", delay).dropDuplicatesWithinWatermark(["__row_key"]).drop("__row_key")
-    _run(
-        deduped.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-        .outputMode("append").option("path", sink)
-    )
+    as_json = F.to_json(F.struct(*stream.columns), {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "ignoreNullFields": "false"})
+
+    def append(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.withColumn("row_key", F.sha2(as_json, 256)).withColumn(
+            "extracted_day", F.coalesce(F.date_format("extracted_ts", "yyyy-MM-dd"), F.lit("none")))
+        rows = rows.dropDuplicates(["row_key"])
+        earlier = [v for v in committed_versions(spark, sink) if v < epoch_id]
+        if earlier:
+            days = [r["extracted_day"] for r in batch.select(
+                F.coalesce(F.date_format("extracted_ts", "yyyy-MM-dd"), F.lit("none")).alias("extracted_day")).distinct().collect()]
+            stored = spark.read.schema(rows.schema).option("basePath", sink).parquet(*(f"{sink}/v={v}" for v in earlier))
+            stored = stored.where(F.col("extracted_day").isin(days))
+            rows = rows.join(stored.select("row_key"), "row_key", "left_anti")
+        rows.write.mode("overwrite").partitionBy("extracted_day").parquet(f"{sink}/v={epoch_id}")
+
+    _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append))
+
+
+def appended_rows(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
+    """The table that ``append_new_rows`` keeps at ``sink``."""
+    versions = committed_versions(spark, sink)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    table = spark.read.schema(schema).option("basePath", sink).parquet(*(f"{sink}/v={v}" for v in versions))
+    return table.select(*schema.names)
 
 
 def merge_upsert(stream: DataFrame, root: str, checkpoint: str) -> None:
@@ -96,19 +117,22 @@ def merge_upsert(stream: DataFrame, root: str, checkpoint: str) -> None:
     _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(snapshot_writer(root, merge)))
 
 
-def daily_window_counts(stream: DataFrame, root: str, checkpoint: str, lateness: str = "365 days") -> None:
-    """Rows per UTC day of extraction and country; ``lateness`` bounds how late a row may arrive."""
-    counts = (
-        stream.withWatermark("extracted_ts", lateness)
-        .groupBy(F.window("extracted_ts", "1 day"), country_key(F.col("address.country")).alias("country"))
-        .agg(F.count(F.lit(1)).alias("persons"))
-        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                "country", "persons")
-    )
-    _run(
-        counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        .foreachBatch(snapshot_writer(root, replace_by_key(["window_start", "country"])))
-    )
+def daily_window_counts(stream: DataFrame, root: str, checkpoint: str) -> None:
+    """Rows per UTC day of extraction and country, however late a row arrives.
+
+    Each micro-batch is counted alone and its counts are added to the previous snapshot.
+    """
+    keys = ["window_start", "window_end", "country"]
+
+    def add(prev: DataFrame | None, batch: DataFrame) -> DataFrame:
+        counts = (
+            batch.groupBy(F.window("extracted_ts", "1 day"), country_key(F.col("address.country")).alias("country"))
+            .agg(F.count(F.lit(1)).alias("persons"))
+            .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "country", "persons")
+        )
+        return counts if prev is None else prev.unionByName(counts).groupBy(keys).agg(F.sum("persons").alias("persons"))
+
+    _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(snapshot_writer(root, add)))
 
 
 def quality_counters(stream: DataFrame, country_codes: DataFrame, root: str, checkpoint: str,
@@ -163,10 +187,11 @@ def stream_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedup_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed rows with repeats dropped within a 30-day watermark on extraction time."""
+    """Landed rows without repeats, late ones included."""
     job = new_job_dir(spark, "stream_dedup_watermark")
-    dedup_within_watermark(person_stream(spark, _landing(data_dir)), f"{job}/table", f"{job}/checkpoint")
-    return spark.read.parquet(f"{job}/table")
+    stream = person_stream(spark, _landing(data_dir))
+    append_new_rows(stream, f"{job}/table", f"{job}/checkpoint")
+    return appended_rows(spark, f"{job}/table", stream.schema)
 
 
 def stream_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

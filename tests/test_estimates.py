@@ -203,3 +203,12 @@ def test_identity_clusters_skip_keys_of_one_id(spark, scratch_dir):
     expected = _union_find_clusters([r for r in rows if r[0] is not None])
     assert got == expected
     assert got[1] == (1, 40) and got[50] == (50, 1) and got[60] == (60, 1) and got[71] == (70, 2)
+
+
+def test_sample_does_not_depend_on_file_splits(spark, data_dir):
+    samples = []
+    for size in ("128m", "1m"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        samples.append(sorted(map(repr, est.sample_persons(spark, data_dir).collect())))
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert samples[0] == samples[1]

@@ -10,6 +10,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql.utils import CapturedException
 
 from anonlytics.operators.anonymize import Policy, anonymize_nested
+from anonlytics.operators.pages import is_json, is_json_object
+from anonlytics.operators.reshape import blank_to_null
 from anonlytics.plans import demographics as demo
 from anonlytics.plans.demographics import anonymized_flat
 from anonlytics.plans.report_sql import sql_answers
@@ -60,3 +62,25 @@ def test_fail_fast_birthdays_do_not_quote_the_value(spark):
         anonymize_nested(df, Policy(birthday_errors="fail")).collect()
     assert "25-03-31" not in str(err.value)
     assert anonymize_nested(df).first()["age_range"] is None
+
+
+def test_sql_over_the_anonymized_table(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    rows = lambda df: sorted(repr(normalize(r)) for r in df.collect())
+    assert rows(demo.sql_over_frame(spark, data_dir, provider="GMail")) == rows(
+        demo.landing_report(spark, data_dir).where("metric <> 'rows'"))
+    assert demo.sql_over_frame(spark, data_dir, provider="' OR '%").where("metric = 'top_limit'").isEmpty()
+    assert demo.sql_over_frame(spark, data_dir, "SELECT count(*) AS n FROM df_anonymized_persons").first()["n"] > 0
+
+
+@pytest.mark.parametrize("body,whole,is_object", [
+    ('{"a":1}', True, True), ('{"a":1} junk', False, False), ("{'a':1}", False, False), ("null", True, False),
+    ("123", True, False), ('"x"', True, False), ("[1]", True, False), ("", False, False), (None, False, False), ("1,2", False, False)])
+def test_json_bodies(spark, body, whole, is_object):
+    df = spark.createDataFrame([(body,)], "body string")
+    assert tuple(df.select(is_json(df["body"]), is_json_object(df["body"])).first()) == (whole, is_object)
+
+
+def test_white_space_is_trimmed(spark):
+    df = spark.createDataFrame([("\t Bonn\n",), ("\n\t ",)], "city string")
+    assert [r[0] for r in df.select(blank_to_null(df["city"])).collect()] == ["Bonn", None]

@@ -94,9 +94,23 @@ def test_restart_resumes_without_loss_or_repeats(spark, data_root, scratch_dir,
     assert_same(result, data_dir, reference)
 
 
-def test_dedup_within_watermark_drops_only_exact_repeats(spark, data_root):
+def test_new_rows_are_appended_once(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.01")
     got = S.stream_dedup_watermark(spark, data_dir)
     _, distinct_rows = duckdb_rows(data_dir, stg_sql.DISTINCT_ROWS_SQL)
     _, rows = spark_rows(got)
     assert sorted(map(repr, rows)) == sorted(map(repr, distinct_rows))
+
+
+def test_late_rows_are_kept_when_batches_arrive_one_by_one(spark, data_root, scratch_dir):
+    data_dir = os.path.join(data_root, "sf0.01")
+    landing = spark.read.parquet(os.path.join(data_dir, "person_landing.parquet"))
+    two_years_late = landing.limit(1).withColumn("extracted_ts", F.lit("2023-01-01 00:00:00").cast("timestamp"))
+    inbox, table, counts = f"{scratch_dir}/inbox", f"{scratch_dir}/table", f"{scratch_dir}/counts"
+    middle = landing.agg(F.percentile_approx("batch_id", 0.5)).first()[0]
+    for part in (landing.where(F.col("batch_id") > middle), landing.where(F.col("batch_id") <= middle), two_years_late):
+        part.coalesce(1).write.mode("append").parquet(inbox)
+        S.append_new_rows(S.person_stream(spark, inbox, landing.schema), table, f"{scratch_dir}/table-progress")
+        S.daily_window_counts(S.person_stream(spark, inbox, landing.schema), counts, f"{scratch_dir}/counts-progress")
+    assert S.appended_rows(spark, table, landing.schema).count() == landing.distinct().count() + 1
+    assert latest_snapshot(spark, counts).agg(F.sum("persons")).first()[0] == landing.count() + 1
