@@ -29,7 +29,7 @@ TRAINING_TEXTS = 1500
 # A text is rejected if its entropy is above this multiple of the highest met in calibration.
 REJECT_ABOVE = 1.25
 UNKNOWN = "und"
-_BATCH_CHARS = 1 << 20
+_BATCH_CHARS = 1 << 18
 _GRAM = [f"c{i}" for i in range(ORDER)]
 
 

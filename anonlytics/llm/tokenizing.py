@@ -9,17 +9,18 @@ The vocabulary file is read on the driver and travels with the tasks.
 from __future__ import annotations
 
 import functools
+import os
 import re
+import struct
 from collections.abc import Iterable
 from pathlib import Path
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Distinct words kept per worker; beyond it the worker starts afresh.
-MAX_WORDS = 800_000
+MAX_WORDS = 500_000
 ID_BYTES = 4
 
 _LATIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?|%&*#$]*)")
@@ -36,6 +37,8 @@ class WordTokenizer:
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
 
+        # Spark runs a task on every core already; threads of the library's own only get in the way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._forget()
 
@@ -46,7 +49,7 @@ class WordTokenizer:
     def _encode_parts(self, parts: Iterable[str]) -> None:
         new = [p for p in dict.fromkeys(parts) if p not in self._parts]
         for part, encoded in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._parts[part] = np.array(encoded.ids, dtype="<u4").tobytes()
+            self._parts[part] = struct.pack(f"<{len(encoded)}I", *encoded.ids)
 
     def _learn(self, words: set[str]) -> None:
         split = {}
