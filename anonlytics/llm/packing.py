@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from anonlytics.llm.tokenizing import ID_BYTES, tokenizer_of
+from anonlytics.llm.tokenizing import tokenizer_of
 
 WINDOW = 4096
 TIERS = (512, 1024, 2048, 4096)
@@ -42,14 +42,13 @@ _ARROW = pa.schema([(name, pa.binary() if kind == "binary" else pa.int64())
 class _Piece:
     __slots__ = ("doc_id", "start", "ids", "doc_tokens", "length")
 
-    def __init__(self, doc_id, start: int, ids: bytes, doc_tokens: int):
+    def __init__(self, doc_id, start: int, ids: np.ndarray, doc_tokens: int):
         self.doc_id, self.start, self.ids, self.doc_tokens = doc_id, start, ids, doc_tokens
-        self.length = len(ids) // ID_BYTES
+        self.length = len(ids)
 
     def cut(self, length: int) -> tuple[_Piece, _Piece]:
-        at = length * ID_BYTES
-        return (_Piece(self.doc_id, self.start, self.ids[:at], self.doc_tokens),
-                _Piece(self.doc_id, self.start + length, self.ids[at:], self.doc_tokens))
+        return (_Piece(self.doc_id, self.start, self.ids[:length], self.doc_tokens),
+                _Piece(self.doc_id, self.start + length, self.ids[length:], self.doc_tokens))
 
 
 class _Tiers:
@@ -96,7 +95,7 @@ def _numbered(windows: list[list[_Piece]], first: int) -> pa.RecordBatch:
         group = first // STEP_SEQUENCES + (place if turn % 2 == 0 else groups - 1 - place)
         offset = 0
         for p in window:
-            rows.append((p.doc_id, p.start, p.length, p.ids, p.doc_tokens, group * STEP_SEQUENCES + turn, offset, group))
+            rows.append((p.doc_id, p.start, p.length, p.ids.tobytes(), p.doc_tokens, group * STEP_SEQUENCES + turn, offset, group))
             offset += p.length
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _ARROW.types)], schema=_ARROW)
 
@@ -110,7 +109,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
     Returns one row per piece: its document, where it starts there, its ids (unsigned 32-bit,
     little-endian), the document's length, its sequence, its offset there and the step group.
     """
-    end = np.array([end_id], dtype="<u4").tobytes()
+    end = np.array([end_id], dtype="<u4")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = tokenizer_of(vocabulary)
@@ -125,13 +124,13 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
             return rows
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                ids = tokenizer.encode([text])[0] + end
-                tokens = len(ids) // ID_BYTES
+            for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), tokenizer.encode(batch["text"])):
+                ids = np.append(text_ids, end)
+                tokens = len(ids)
                 last = (tokens - 1) // WINDOW * WINDOW
                 for start in range(0, last, WINDOW):
-                    windows.append([_Piece(doc_id, start, ids[start * ID_BYTES:(start + WINDOW) * ID_BYTES], tokens)])
-                tiers.add(_Piece(doc_id, last, ids[last * ID_BYTES:], tokens))
+                    windows.append([_Piece(doc_id, start, ids[start:start + WINDOW], tokens)])
+                tiers.add(_Piece(doc_id, last, ids[last:], tokens))
                 if tiers.tokens >= 2 * LOOKAHEAD * WINDOW:
                     while tiers.tokens >= LOOKAHEAD * WINDOW:
                         windows.append(tiers.window())
