@@ -37,24 +37,20 @@ def distinct_attempts(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["fetch_id"])
 
 
-def selected_pages(log: DataFrame, object_only: bool = True) -> DataFrame:
+def selected_pages(log: DataFrame, object_only: bool = True, keys: tuple[str, ...] = ("request_id",),
+                   columns: tuple[str, ...] = ("fetch_id", "url", "window_start", "window_end")) -> DataFrame:
     """Per request, its lowest attempt (1..4) with HTTP 200, no error and a JSON body.
 
-    Returns request_id, fetch_id, url, window_start, window_end and the envelope
-    parsed with the declared schema (``env``).
+    Returns the ``keys`` that name a request, the ``columns`` of the attempt and the
+    envelope parsed with the declared schema (``env``).
     """
     ok_body = is_json_object(F.col("body")) if object_only else is_json(F.col("body"))
     # Copies of a log row share their attempt, so the choice below takes one of them.
     candidates = log.where(
         (F.col("attempt") <= MAX_ATTEMPTS) & (F.col("http_status") == 200) & F.col("error").isNull() & ok_body
     )
-    first = candidates.groupBy("request_id").agg(
-        F.min_by(F.struct("fetch_id", "url", "window_start", "window_end", "body"), F.col("attempt")).alias("p")
-    )
-    return first.select(
-        "request_id", "p.fetch_id", "p.url", "p.window_start", "p.window_end",
-        F.from_json(F.col("p.body"), ENVELOPE).alias("env"),
-    )
+    first = candidates.groupBy(*keys).agg(F.min_by(F.struct(*columns, "body"), F.col("attempt")).alias("p"))
+    return first.select(*keys, *[f"p.{c}" for c in columns], F.from_json(F.col("p.body"), ENVELOPE).alias("env"))
 
 
 def passes(env: Column) -> Column:
@@ -159,3 +155,25 @@ def page_persons(log: DataFrame, start_date: str | None = None) -> DataFrame:
         log = log.where(F.to_date("window_start") >= F.to_date(F.lit(start_date)))
     pages = selected_pages(log, object_only=False).where(passes(F.col("env")))
     return pages.select(F.inline(F.col("env.data")))
+
+
+def planned_pages(plan: DataFrame, log: DataFrame) -> DataFrame:
+    """Every planned request with the persons of its passing page (``data``), NULL ``fetch_id`` if it has none.
+
+    ``plan`` is a request plan; ``log`` holds the answers by span_id and window_no.
+    """
+    request = ("span_id", "window_no")
+    passing = selected_pages(log, keys=request, columns=("fetch_id",)).where(passes(F.col("env")))
+    return plan.join(passing.select(*request, "fetch_id", "env.data"), list(request), "left")
+
+
+def extraction_yield(pages: DataFrame) -> DataFrame:
+    """Per span of ``planned_pages``: windows, those without a page, persons asked for and received."""
+    received = F.when(F.col("data").isNull(), 0).otherwise(F.size("data"))
+    spans = pages.groupBy("span_id").agg(
+        F.count(F.lit(1)).cast("int").alias("windows"),
+        F.count_if(F.col("fetch_id").isNull()).cast("int").alias("missing_windows"),
+        F.sum("quota").alias("requested"),
+        F.sum(received).alias("received"),
+    )
+    return spans.withColumn("yield_pct", F.try_divide(F.col("received") * F.lit(100.0), F.col("requested").cast("double")))

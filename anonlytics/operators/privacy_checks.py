@@ -1,4 +1,4 @@
-"""Checks that anonymized output carries none of its row's raw identifying values."""
+"""Checks that anonymized output identifies nobody, and person counts in groups of a safe size."""
 
 from __future__ import annotations
 
@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from anonlytics.operators.anonymize import MASKED_FIELDS, Policy, anonymize_nested
+from anonlytics.operators.anonymize import MASK, MASKED_FIELDS, Policy, anonymize_nested
 from anonlytics.operators.reshape import flatten_structs, stamp_extracted_ts
 from anonlytics.settings import DEFAULT_AS_OF, DEFAULT_RUN_TS
+from anonlytics.sources.sinks import materialize
 
 # Raw fields whose values must not survive anonymization.
 RAW_IDENTIFYING = [
@@ -94,3 +95,23 @@ def k_anonymity_summary(flat: DataFrame, k: int = 5, quasi: tuple[str, ...] = QU
             F.coalesce(F.sum(F.when(small, F.col("n"))), F.lit(0)).cast("double") * 100.0, F.sum("n").cast("double")
         ).alias("pct_below_k"),
     )
+
+
+def k_anonymous_groups(persons: DataFrame, k: int, work_dir: str) -> tuple[DataFrame, int]:
+    """Groups of at least ``k`` persons alike in country, city, age band and gender, and the number left over.
+
+    Persons in smaller groups are grouped again with the city masked, then also gender, age band
+    and country. Persons are counted once; each step reads only the small groups of the last.
+    """
+    spark = persons.sparkSession
+    columns = ["country", "city", "age_range", "gender"]
+    groups = persons.groupBy(
+        F.col("address_country").alias("country"), F.col("address_city").alias("city"), "age_range", "gender"
+    ).agg(F.count(F.lit(1)).alias("persons"))
+    for masked, column in enumerate(["city", "gender", "age_range", "country", None]):
+        groups = materialize(groups.select(F.lit(masked).alias("masked"), *columns, "persons"), f"{work_dir}/step_{masked}")
+        small = groups.where(F.col("persons") < k)
+        if column:
+            groups = small.withColumn(column, F.lit(MASK)).groupBy(*columns).agg(F.sum("persons").alias("persons"))
+    release = spark.read.schema(groups.schema).parquet(*[f"{work_dir}/step_{i}" for i in range(len(columns) + 1)])
+    return release.where(F.col("persons") >= k), small.agg(F.coalesce(F.sum("persons"), F.lit(0))).first()[0]

@@ -158,3 +158,23 @@ persons_in AS (
     FROM p0
 )
 """ + _REPORT_BODY
+
+# Per span of a recorded scan: windows, windows without a passing page, persons asked for and received.
+EXTRACTION_YIELD_SQL = _SPANS.replace("extract_spans", "scan_spans") + """
+, cand AS (
+    SELECT * FROM scan_fetches
+    WHERE attempt <= 4 AND http_status = 200 AND error IS NULL
+      AND coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false)
+),
+sel AS (SELECT DISTINCT ON (span_id, window_no) * FROM cand ORDER BY span_id, window_no, attempt),
+ok AS (
+    SELECT span_id, window_no,
+           CASE WHEN json_type(body->'data') = 'ARRAY' THEN json_array_length(body->'data') ELSE 0 END AS n_data
+    FROM sel WHERE body->>'status' = 'OK' AND body->>'code' = '200'
+),
+planned AS (SELECT *, target_rows // greatest(n - 1, 1) AS quota FROM wins WHERE target_rows IS NOT NULL)
+SELECT span_id, CAST(count(*) AS INTEGER) AS windows, CAST(count_if(n_data IS NULL) AS INTEGER) AS missing_windows,
+       CAST(sum(quota) AS BIGINT) AS requested, CAST(coalesce(sum(n_data), 0) AS BIGINT) AS received,
+       coalesce(sum(n_data), 0) * 100.0::DOUBLE / nullif(sum(quota), 0)::DOUBLE AS yield_pct
+FROM planned LEFT JOIN ok USING (span_id, window_no) GROUP BY 1
+"""

@@ -8,12 +8,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from anonlytics.operators import changes as C
 from anonlytics.operators import landing as L
+from anonlytics.operators import privacy_checks
 from anonlytics.operators import quality as Q
 from anonlytics.operators import reports as R
+from anonlytics.operators.reshape import standardize
 from anonlytics.plans.demographics import anonymized_flat
 from anonlytics.settings import DEFAULT_AS_OF, new_job_dir
-from anonlytics.sources.sinks import materialize
+from anonlytics.sources.sinks import materialize, write_table
 from anonlytics.sources.tables import read_persons, read_table
 
 log = logging.getLogger(__name__)
@@ -71,6 +74,41 @@ def person_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(history, f"{job}/history")
 
 
+def add_staging_changes(landing: DataFrame, path: str) -> DataFrame:
+    """Append the changes of batches that the table at ``path`` does not hold yet; returns the table."""
+    spark = landing.sparkSession
+    changes = C.staging_changes(landing)
+    changes.limit(0).write.mode("append").parquet(path)  # the first run starts with an empty table
+    known = spark.read.schema(changes.schema).parquet(path).select("batch_id").distinct()
+    changes.join(known, "batch_id", "left_anti").select(*changes.columns).write.mode("append").parquet(path)
+    return spark.read.schema(changes.schema).parquet(path)
+
+
+def staging_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The persons that each landing batch adds to the staging snapshot or alters there, written as a feed."""
+    return add_staging_changes(read_persons(spark, data_dir), new_job_dir(spark, "staging_changes") + "/changes")
+
+
+def batch_drift(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF, alert_above: float = 0.2) -> DataFrame:
+    """How far each batch's mix of countries, domains and age bands moved; larger moves go to an alert table."""
+    job = new_job_dir(spark, "batch_drift")
+    counts = materialize(C.value_counts(anonymized_flat(read_persons(spark, data_dir), as_of)), f"{job}/counts")
+    drift = materialize(C.batch_drift(counts), f"{job}/drift")
+    write_table(drift.where(F.col("distance") > alert_above), f"{job}/alerts")
+    return drift
+
+
+def k_anonymous_release(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF, k: int = 5) -> DataFrame:
+    """Person counts in groups of at least ``k``, masked as far as that needs; reports how many persons are withheld."""
+    job = new_job_dir(spark, "k_anonymous_release")
+    staged = anonymized_flat(L.merge_by_key(read_persons(spark, data_dir)), as_of)
+    persons = standardize(staged, read_table(spark, data_dir, "country_codes"))
+    release, withheld = privacy_checks.k_anonymous_groups(persons, k, f"{job}/work")
+    log.info("k-anonymous release: %d persons withheld", withheld)
+    spark.createDataFrame([(k, withheld)], "k int, withheld_persons long").write.parquet(f"{job}/withheld")
+    return materialize(release, f"{job}/release")
+
+
 def country_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country codes seen with more than one country name."""
     return Q.country_consistency(read_persons(spark, data_dir))

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the jobs in ``staging`` at their defaults (as_of 2025-04-15)."""
 
-from anonlytics.plans.demographics_sql import _PERSONS, _REPORT_BODY
+from anonlytics.plans.demographics_sql import _PERSONS, _REPORT_BODY, STANDARDIZED_PERSONS_SQL
 
 PERSON_COLUMNS = (
     "id, firstname, lastname, email, phone, birthday, gender, address, website, image, "
@@ -147,3 +147,70 @@ WHERE m.fail_pct > q.max_fail_pct
 """
 
 DEDUPED_REPORT_SQL = _PERSONS.replace("FROM person_landing", "FROM (" + NEWEST_PER_ID_SQL + ")") + _REPORT_BODY
+
+# Each batch's mix of values against that of the batch before it.
+BATCH_DRIFT_SQL = _PERSONS + """
+, b AS (
+    SELECT batch_id, count(*) AS n, lag(batch_id) OVER (ORDER BY min(loaded_ts), batch_id) AS prev
+    FROM p GROUP BY 1
+),
+v AS (
+    SELECT batch_id, 'country' AS attribute, country_lc AS value FROM p
+    UNION ALL SELECT batch_id, 'email_domain', lower(dom) FROM p
+    UNION ALL SELECT batch_id, 'age_range', band FROM p
+),
+s AS (
+    SELECT v.batch_id, attribute, value, count(*) / any_value(b.n) AS share
+    FROM v JOIN b USING (batch_id) GROUP BY 1, 2, 3
+),
+both_batches AS (
+    SELECT b.batch_id, prev, attribute, value, share AS now, 0 AS before FROM b JOIN s ON s.batch_id = b.batch_id
+    UNION ALL
+    SELECT b.batch_id, prev, attribute, value, 0, share FROM b JOIN s ON s.batch_id = b.prev
+)
+SELECT batch_id, attribute, prev AS previous_batch_id, sum(abs(moved)) / 2 AS distance
+FROM (SELECT batch_id, prev, attribute, value, sum(now) - sum(before) AS moved FROM both_batches GROUP BY ALL)
+WHERE prev IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+# The newest-wins table is built anew after every batch and compared with the one before.
+STAGING_CHANGES_SQL = """
+WITH b AS (SELECT batch_id, row_number() OVER (ORDER BY min(loaded_ts), batch_id) AS pos FROM person_landing GROUP BY 1),
+steps AS (
+    SELECT applied.pos, applied.batch_id AS applied_batch, p.*
+    FROM b AS applied JOIN b AS landed ON landed.pos <= applied.pos JOIN person_landing p ON p.batch_id = landed.batch_id
+),
+snapshots AS (""" + NEWEST_PER_ID_SQL.replace("PARTITION BY id", "PARTITION BY pos, id").replace(
+    "FROM person_landing", "FROM steps").replace("SELECT id,", "SELECT pos, applied_batch, id,") + """),
+pairs AS (
+    SELECT n.*, o.id IS NULL AS is_new, list_filter([
+        """ + ", ".join(f"CASE WHEN n.{c} IS DISTINCT FROM o.{c} THEN '{c}' END" for c in PERSON_COLUMNS.split(", ")[1:10]) + """
+    ], lambda x: x IS NOT NULL) AS differing
+    FROM snapshots n LEFT JOIN snapshots o ON o.id = n.id AND o.pos = n.pos - 1
+)
+SELECT applied_batch AS batch_id, id, CASE WHEN is_new THEN 'insert' ELSE 'update' END AS change,
+       CASE WHEN NOT is_new THEN differing END AS changed,
+       firstname, lastname, email, phone, birthday, gender, address, website, image
+FROM pairs WHERE is_new OR len(differing) > 0
+"""
+
+# Groups of at least 5 persons; the rest is grouped again with one more column masked.
+K_ANONYMOUS_RELEASE_SQL = STANDARDIZED_PERSONS_SQL.replace(
+    "FROM person_landing", "FROM (" + NEWEST_PER_ID_SQL + ")").replace("SELECT t.id,", ", std AS (SELECT t.id,") + """),
+g0 AS (SELECT address_country AS country, address_city AS city, age_range, gender, count(*) AS n FROM std GROUP BY ALL),
+g1 AS (SELECT country, '****' AS city, age_range, gender, sum(n) AS n FROM g0 WHERE n < 5 GROUP BY ALL),
+g2 AS (SELECT country, city, age_range, '****' AS gender, sum(n) AS n FROM g1 WHERE n < 5 GROUP BY ALL),
+g3 AS (SELECT country, city, '****' AS age_range, gender, sum(n) AS n FROM g2 WHERE n < 5 GROUP BY ALL),
+g4 AS (SELECT '****' AS country, city, age_range, gender, sum(n) AS n FROM g3 WHERE n < 5 GROUP BY ALL)
+SELECT masked, country, city, age_range, gender, CAST(n AS BIGINT) AS persons FROM (
+    SELECT 0 AS masked, * FROM g0 UNION ALL SELECT 1, * FROM g1 UNION ALL SELECT 2, * FROM g2
+    UNION ALL SELECT 3, * FROM g3 UNION ALL SELECT 4, * FROM g4
+) WHERE n >= 5
+"""
+
+# Newest row per person without unusable birthdays, standardized and counted.
+LAYERED_MART_SQL = STANDARDIZED_PERSONS_SQL.replace("FROM person_landing", "FROM (" + NEWEST_PER_ID_SQL + ")").replace(
+    "    FROM p\n", """    FROM p WHERE birthday IS NULL OR (year(bdate) >= 1 AND bdate <= DATE '2025-04-15')
+""").replace("SELECT t.id,", ", std AS (SELECT t.id,") + """)
+SELECT address_country AS country, email_domain, age_range, CAST(count(*) AS BIGINT) AS persons FROM std GROUP BY 1, 2, 3
+"""

@@ -9,7 +9,7 @@ import os
 import duckdb
 from pyspark.sql import DataFrame, Row
 
-TABLES = ["person_landing", "page_fetches", "extract_spans", "country_codes", "quality_rules"]
+TABLES = ["person_landing", "page_fetches", "extract_spans", "scan_spans", "scan_fetches", "country_codes", "quality_rules"]
 
 
 def normalize(v):

@@ -18,6 +18,9 @@ CASES = [
     (st.merge_by_key, sql.NEWEST_PER_ID_SQL),
     (st.deduped_report, sql.DEDUPED_REPORT_SQL),
     (st.person_history, sql.PERSON_HISTORY_SQL),
+    (st.staging_changes, sql.STAGING_CHANGES_SQL),
+    (st.batch_drift, sql.BATCH_DRIFT_SQL),
+    (st.k_anonymous_release, sql.K_ANONYMOUS_RELEASE_SQL),
     (st.country_consistency, sql.COUNTRY_CODES_WITH_MANY_NAMES_SQL),
     (st.unknown_country_codes, sql.UNKNOWN_COUNTRY_CODES_SQL),
     (st.completeness_profile, sql.COMPLETENESS_PROFILE_SQL),
