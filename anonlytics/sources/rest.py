@@ -1,7 +1,7 @@
 """The rate-limited persons REST API as a distributed Spark source.
 
 The API has no paging, so reads are sliced into birth-date windows (see
-``operators.windows``) and every window is one GET request. Requests run on the
+``operators.windows``) and every window is one request. Requests run on the
 executors, never on the driver:
 
 * ``fetch_requests`` turns a DataFrame of requests (for instance
@@ -28,8 +28,8 @@ import json
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, field
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -67,17 +67,27 @@ class RetryPolicy:
 Transport = Callable[[str, float], tuple[int, str]]
 
 
-def http_transport(url: str, timeout_s: float) -> tuple[int, str]:
-    """GET ``url``; (status, body text). Connection failures and timeouts raise TransportError."""
-    try:
-        with urllib.request.urlopen(url, timeout=timeout_s) as resp:
-            return resp.status, resp.read().decode("utf-8", errors="replace")
-    except urllib.error.HTTPError as e:
-        return e.code, e.read().decode("utf-8", errors="replace")
-    except TimeoutError as e:
-        raise TransportError("read_timeout", str(e)) from e
-    except (urllib.error.URLError, ConnectionError, OSError) as e:
-        raise TransportError("connection_error", str(e)) from e
+@dataclass(frozen=True)
+class HttpTransport:
+    """Sends one HTTP request per URL, with headers (an access token, for instance) and a body if given."""
+
+    method: str = "GET"
+    headers: Mapping[str, str] = field(default_factory=dict, repr=False)
+    body: str | None = None
+
+    def __call__(self, url: str, timeout_s: float) -> tuple[int, str]:
+        """(status, body text). Connection failures and timeouts raise TransportError."""
+        data = None if self.body is None else self.body.encode("utf-8")
+        request = urllib.request.Request(url, data=data, headers=dict(self.headers), method=self.method)
+        try:
+            with urllib.request.urlopen(request, timeout=timeout_s) as resp:
+                return resp.status, resp.read().decode("utf-8", errors="replace")
+        except urllib.error.HTTPError as e:
+            return e.code, e.read().decode("utf-8", errors="replace")
+        except TimeoutError as e:
+            raise TransportError("read_timeout", str(e)) from e
+        except (urllib.error.URLError, ConnectionError, OSError) as e:
+            raise TransportError("connection_error", str(e)) from e
 
 
 def _decodes(body: str | None) -> bool:
@@ -133,7 +143,7 @@ def _ship_by_value(*objs) -> None:
 
 def fetch_requests(
     requests: DataFrame,
-    transport: Transport = http_transport,
+    transport: Transport = HttpTransport(),
     policy: RetryPolicy = RetryPolicy(),
     parallelism: int = 4,
     url_col: str = "url",
@@ -177,12 +187,13 @@ except ImportError:  # older Spark without Python data sources
     DataSource = DataSourceReader = InputPartition = object
 
 
-def resolve_transport(spec: str) -> Transport:
-    """'module:function' to the transport function; empty means plain HTTP."""
-    if not spec:
-        return http_transport
-    module, _, name = spec.partition(":")
-    return getattr(importlib.import_module(module), name)
+def resolve_transport(options: Mapping[str, str]) -> Transport:
+    """The function that option ``transport`` names as 'module:function', or else HTTP as the options say."""
+    if spec := options.get("transport"):
+        module, _, name = spec.partition(":")
+        return getattr(importlib.import_module(module), name)
+    headers = {k[len("header."):]: v for k, v in options.items() if k.lower().startswith("header.")}
+    return HttpTransport(options.get("method", "GET"), headers, options.get("body"))
 
 
 class WindowGroup(InputPartition):
@@ -229,7 +240,7 @@ class PersonsApiReader(DataSourceReader):
             retry_sleep_s=float(self.options.get("retry_sleep_s", "60")),
             throttle_s=float(self.options.get("throttle_s", "0.5")),
         )
-        transport = resolve_transport(self.options.get("transport", ""))
+        transport = resolve_transport(self.options)
         scale = float(self.options.get("parallelism", "4"))
         for ws, we in partition.windows:
             url = f"{base}/persons?_quantity={quota}&_birthday_start={ws}&_birthday_end={we}"
@@ -242,8 +253,8 @@ class PersonsApiDataSource(DataSource):
     """``spark.read.format("persons_api")``: one row per window with the raw response.
 
     Options: start_date, end_date (default as_of), as_of, interval_days,
-    target_rows, base_url, parallelism, max_attempts, retry_sleep_s, throttle_s
-    and transport ('module:function', default HTTP).
+    target_rows, base_url, parallelism, max_attempts, retry_sleep_s, throttle_s,
+    method, body, header.<name> and transport ('module:function', default HTTP).
     """
 
     @classmethod

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-import pytest
+import io
+import urllib.request
+
 from pyspark.sql import functions as F
 
 from anonlytics.operators.windows import request_plan
-from anonlytics.sources.rest import PersonsApiDataSource, RetryPolicy, fetch_requests
+from anonlytics.sources.rest import PersonsApiDataSource, RetryPolicy, fetch_requests, resolve_transport
 from anonlytics.sources.tables import ENVELOPE
 from tests import fake_api
 
@@ -37,3 +39,21 @@ def test_fetch_requests_keeps_request_columns(spark):
     assert sorted(r["window_no"] for r in out) == [1, 2]
     assert {r["outcome"] for r in out} == {"ok"}
     assert all(r["sleep_seconds"] == 0 for r in out)
+
+
+def test_requests_carry_headers_method_and_body(monkeypatch):
+    sent = []
+
+    class Answer(io.BytesIO):
+        status = 200
+
+    def urlopen(request, timeout):
+        sent.append((request.get_method(), request.get_header("Authorization"), request.data, timeout))
+        return Answer(b"{}")
+
+    monkeypatch.setattr(urllib.request, "urlopen", urlopen)
+    # The token is made up for this test.
+    options = {"header.authorization": "Bearer made-up", "method": "POST", "body": "q=1"}
+    assert resolve_transport(options)("http://persons.test/x", 5.0) == (200, "{}")
+    assert resolve_transport({})("http://persons.test/x", 5.0) == (200, "{}")
+    assert sent == [("POST", "Bearer made-up", b"q=1", 5.0), ("GET", None, None, 5.0)]
