@@ -4,6 +4,7 @@ E-mail addresses, phone, card and IP numbers, access keys, passwords and titled
 by pattern. Each distinct value gets one surrogate, derived from the value with a secret key, so
 that the same person or account stays recognisable throughout the corpus. A surrogate keeps its
 value's format: digits stay digits, letters keep their case, names keep their script and gender.
+Only where a format has too few free values, surrogates grow longer.
 
 Two values never share a surrogate, and no surrogate equals a value found in the corpus: values
 whose surrogate is taken are drawn again until none is left. Everything is a built-in Spark
@@ -43,6 +44,10 @@ KEY_SETTING = "spark.anonlytics.surrogateKey"
 
 # Consonants and vowels from which names of a script are made.
 _NAME_LETTERS = {"cyrillic": ("бвгдзклмнпрст", "аеио"), "greek": ("βγδκλμνπρστ", "αειο"), "latin": ("bdfgklmnprstvz", "aeiou")}
+# Letters from which those outside ASCII are replaced; scripts not named here get Latin ones.
+_ALPHABETS = {r"\p{IsCyrillic}": "абвгдежзийклмнопрстуфхцчшщыэюя", r"\p{IsGreek}": "αβγδεζηθικλμνξοπρστυφχψω",
+              r"[\p{L}\p{M}]": "abcdefghijklmnopqrstuvwxyz"}
+_SYMBOLS = "!#$%&*+-=?@^_~"
 
 
 def _pick(seed: Column, position: Column, letters: Column | str) -> Column:
@@ -52,12 +57,22 @@ def _pick(seed: Column, position: Column, letters: Column | str) -> Column:
 
 
 def _same_format(value: Column, seed: Column) -> Column:
-    """``value`` with each ASCII digit and letter replaced by another of its class."""
+    """``value`` with each digit and letter replaced by another of its class; without any, each symbol."""
     small = F.when(value.rlike("^[0-9a-f]+$"), "abcdef").otherwise("abcdefghijklmnopqrstuvwxyz")
+    only_symbols = ~value.rlike(r"[\p{L}\p{M}\p{N}]")
+
+    def other(c: Column, i: Column) -> Column:
+        drawn = F.when(c.rlike(r"\p{N}"), _pick(seed, i, "0123456789"))
+        for script, letters in _ALPHABETS.items():
+            drawn = drawn.when(c.rlike(script), F.when(c == F.lower(c), _pick(seed, i, letters)).otherwise(F.upper(_pick(seed, i, letters))))
+        return drawn.otherwise(c)
+
     return F.array_join(F.transform(F.split(value, ""), lambda c, i: (
         F.when(c.between("0", "9"), _pick(seed, i, "0123456789"))
         .when(c.between("a", "z"), _pick(seed, i, small))
         .when(c.between("A", "Z"), _pick(seed, i, "ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
+        .when(only_symbols | (c < " "), _pick(seed, i, _SYMBOLS))
+        .when(c > "\x7f", other(c, i))
         .otherwise(c))), "")
 
 
@@ -80,10 +95,12 @@ def surrogate(kind: Column, value: Column, key: str, attempt: int) -> Column:
     ending = F.regexp_extract(value, r"\.[A-Za-z]+$", 0)
     longer = F.concat(F.lit(""), *(_pick(seed, F.lit(-i - 1), "abcdefghijklmnopqrstuvwxyz") for i in range(attempt)))
     address = F.concat(longer, _same_format(F.substring(value, F.lit(1), F.length(value) - F.length(ending)), seed), ending)
+    # Further characters of the value's own class, so that each attempt has more values to draw from.
+    more = F.repeat(F.regexp_extract(value, r"[\p{L}\p{N}]|^[^\p{L}\p{N}]+$", 0), F.lit(attempt))
     return (F.when(kind == "ip", F.array_join(octets, "."))
             .when(kind == "email", address)
             .when(kind.isin("male", "female", "family"), _name(value, kind, seed, attempt))
-            .otherwise(_same_format(value, seed)))
+            .otherwise(_same_format(F.concat(value, more), seed)))
 
 
 def draw_surrogates(values: DataFrame, key: str) -> DataFrame:
