@@ -1,8 +1,10 @@
 """Replacing personal data in texts by made-up values of the same kind.
 
 E-mail addresses, phone, card and IP numbers, access keys, passwords and titled names are found
-by pattern. Each distinct value gets one surrogate, derived from the value with a secret key, so
-that the same person or account stays recognisable throughout the corpus. A surrogate keeps its
+by pattern; names found in a document are also replaced where it mentions them without a title.
+Each distinct value gets one surrogate, derived from the value with a secret key, so that the same
+person or account stays recognisable throughout the corpus, also where an address is written in
+other case or a number with other separators. A surrogate keeps its
 value's format: digits stay digits, letters keep their case, names keep their script and gender.
 Only where a format has too few free values, surrogates grow longer.
 
@@ -24,6 +26,8 @@ from anonlytics.sources.sinks import materialize
 MALE_TITLES = "Mr|Herr|Monsieur|Señor|Sr|г-н|господин"
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|г-жа|госпожа"
 _TITLE = rf"(?<!\p{{L}})(?:{MALE_TITLES}|{FEMALE_TITLES})\.? "
+# Further words of a name; a title starts the next name.
+_MORE_NAMES = rf"(?: (?!(?:{MALE_TITLES}|{FEMALE_TITLES})(?!\p{{L}}))\p{{Lu}}[\p{{L}}'-]+){{0,2}}"
 _SECRET = r"(?<!\w)(?i:password|passwd|secret|token|api[_-]?key) ?[=:] ?[\"']?"
 _COUNTRY = r"\+\d{1,3}[ .-]?"
 
@@ -34,7 +38,7 @@ PATTERNS = {
     "phone": rf"(?<![\w+]){_COUNTRY}(?:\(\d{{2,4}}\)|\d{{2,4}})(?:[ .-]?\d{{2,4}}){{2,4}}(?!\d)"
              r"|(?<![\w(])\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|(?<![\w.-])\d{3}[ .-]\d{3}[ .-]\d{4}(?!\d)",
     "card": r"(?<![\w.-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)",
-    "name": rf"{_TITLE}\p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+){{0,2}}",
+    "name": rf"{_TITLE}\p{{Lu}}[\p{{L}}'-]+{_MORE_NAMES}",
 }
 # All of them start where a word does, which spares most positions of a text.
 PERSONAL_DATA = rf"(?<!\w)(?:{'|'.join(PATTERNS.values())})"
@@ -121,20 +125,68 @@ def draw_surrogates(values: DataFrame, key: str) -> DataFrame:
     return settled
 
 
-def _parts(match: Column) -> Column:
-    """The values within one match: (lead, kind, value); names give one value per word."""
+def _same_value(kind: Column, value: Column) -> Column:
+    """What all spellings of a value have in common."""
+    return (F.when(kind == "email", F.lower(value))
+            .when(kind == "number", F.regexp_replace(value, "[^0-9]", "")).otherwise(value))
+
+
+def _as_written(kind: Column, value: Column, new: Column) -> Column:
+    """``new`` with the capitals of an address or the separators of a number ``value``."""
+    longer = F.length(new) - F.length(value)
+    address = F.array_join(F.transform(F.split(new, ""), lambda c, i: F.when(
+        (i >= longer) & F.substring(value, i - longer + 1, F.lit(1)).between("A", "Z"), F.upper(c)).otherwise(c)), "")
+    digits = lambda text: F.length(F.regexp_replace(text, "[^0-9]", ""))
+    number = F.concat(
+        F.array_join(F.transform(F.split(value, ""), lambda c, i: F.when(
+            c.between("0", "9"), F.substring(new, digits(F.substring(value, F.lit(1), i + 1)), F.lit(1))).otherwise(c)), ""),
+        F.substring(new, digits(value) + 1, F.length(new)))
+    return F.when(kind == "email", address).when(kind == "number", number).otherwise(new)
+
+
+def _part(lead: Column, kind: Column, value: Column, tail: Column) -> Column:
+    return F.named_struct(F.lit("lead"), lead, F.lit("kind"), kind, F.lit("value"), value, F.lit("tail"), tail)
+
+
+def _name_parts(match: Column) -> Column:
+    """One part per word of a titled name; what follows the name in a word, as in "Holm's", is its tail."""
+    lead = F.regexp_extract(match, f"^{_TITLE}", 0)
+    words = F.split(F.substring(match, F.length(lead) + 1, F.length(match)), " ")
+    given = F.when(match.rlike(rf"^(?:{FEMALE_TITLES})\.? "), "female").otherwise("male")
+    ending = r"(?:'s|['-]+)$"
+    return F.transform(words, lambda w, i: _part(
+        F.when(i == 0, lead).otherwise(" "), F.when(i == F.size(words) - 1, "family").otherwise(given),
+        F.regexp_replace(w, ending, ""), F.regexp_extract(w, ending, 0)))
+
+
+def _names(matches: Column) -> Column:
+    """The parts of all titled names among ``matches``."""
+    return F.flatten(F.transform(F.filter(matches, lambda m: m.rlike(f"^{_TITLE}")), _name_parts))
+
+
+def _parts(match: Column, names: Column) -> Column:
+    """The values within one match: (lead, kind, value, tail); names give one value per word.
+
+    ``names`` are the parts of the document's titled names, one of which an untitled name repeats.
+    """
     lead = F.regexp_extract(match, _LEAD, 0)
     value = F.substring(match, F.length(lead) + 1, F.length(match))
-    titled = match.rlike(f"^{_TITLE}")
-    given = F.when(match.rlike(rf"^(?:{FEMALE_TITLES})\.? "), "female").otherwise("male")
-    kind = F.lit("number")
+    kind = F.when(match.rlike(r"^[\p{L}'-]+$"), F.get(F.filter(names, lambda n: n["value"] == match), F.lit(0))["kind"]).otherwise("number")
     for name in ("ip", "secret", "email"):
         kind = F.when(match.rlike(f"^(?:{PATTERNS[name]})$"), name).otherwise(kind)
-    words = F.split(value, " ")
-    part = lambda lead, kind, value: F.struct(lead.alias("lead"), kind.alias("kind"), value.alias("value"))
-    return F.when(titled, F.transform(words, lambda w, i: part(
-        F.when(i == 0, lead).otherwise(" "), F.when(i == F.size(words) - 1, "family").otherwise(given), w))
-    ).otherwise(F.array(part(lead, kind, value)))
+    return F.when(match.rlike(f"^{_TITLE}"), _name_parts(match)).otherwise(F.array(_part(lead, kind, value, F.lit(""))))
+
+
+def _with_matches(docs: DataFrame) -> DataFrame:
+    """Add ``pattern``, which finds a document's personal data and all mentions of its titled names, and ``matches``."""
+    found = docs.withColumn("matches", F.regexp_extract_all("text", F.lit(PERSONAL_DATA), F.lit(0)))
+    # Longer names come before those that they start with.
+    names = F.sort_array(F.array_distinct(F.transform(_names(F.col("matches")), lambda n: n["value"])), asc=False)
+    named = found.withColumn("names", F.array_join(F.filter(names, lambda n: F.length(n) > 1), "|"))
+    pattern = F.when(F.col("names") == "", PERSONAL_DATA).otherwise(
+        F.concat(F.lit(rf"{PERSONAL_DATA}|(?<!\p{{L}})(?:"), "names", F.lit(r")(?!\p{L})")))
+    return named.withColumn("pattern", pattern).withColumn("matches", F.when(F.col("names") == "", F.col("matches")).otherwise(
+        F.regexp_extract_all("text", F.col("pattern"), F.lit(0)))).drop("names")
 
 
 def replace_personal_data(docs: DataFrame, key: str | None = None) -> DataFrame:
@@ -147,24 +199,24 @@ def replace_personal_data(docs: DataFrame, key: str | None = None) -> DataFrame:
     """
     spark = docs.sparkSession
     key = key or spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
-    pattern = F.lit(PERSONAL_DATA)
     personal = F.coalesce(F.col("text").rlike(PERSONAL_DATA), F.lit(False))
-    matches = F.regexp_extract_all("text", pattern, F.lit(0))
     digest = F.sha2(F.array_join("matches", "\0"), 256)
 
     found = materialize(
-        docs.where(personal).select(matches.alias("matches")).select(digest.alias("matches_key"), "matches")
+        _with_matches(docs.where(personal).select("text")).select(digest.alias("matches_key"), "matches")
         .groupBy("matches_key").agg(F.first("matches").alias("matches")),
         new_job_dir(spark, "personal_data"))
-    parts = (found.select("matches_key", F.posexplode("matches").alias("match_no", "match"))
-             .select("matches_key", "match_no", F.posexplode(_parts(F.col("match"))).alias("part_no", "part"))
-             .select("matches_key", "match_no", "part_no", "part.*"))
+    parts = (found.select("matches_key", _names(F.col("matches")).alias("names"), F.posexplode("matches").alias("match_no", "match"))
+             .select("matches_key", "match_no", F.posexplode(_parts(F.col("match"), F.col("names"))).alias("part_no", "part"))
+             .select("matches_key", "match_no", "part_no", "part.lead", "part.kind", F.col("part.value").alias("written"), "part.tail")
+             .withColumn("value", _same_value(F.col("kind"), F.col("written"))))
     values = materialize(parts.select("kind", "value").distinct(), new_job_dir(spark, "personal_values"))
+    new = F.concat("lead", _as_written(F.col("kind"), F.col("written"), F.col("surrogate")), "tail")
     replaced = parts.join(draw_surrogates(values, key), ["kind", "value"]).groupBy("matches_key").agg(
-        F.array_sort(F.collect_list(F.struct("match_no", "part_no", F.concat("lead", "surrogate").alias("new")))).alias("parts"))
-    rows = docs.where(personal).select(
-        F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"), matches.alias("matches"),
-        F.split("text", pattern, -1).alias("pieces")).withColumn("matches_key", digest).drop("matches")
+        F.array_sort(F.collect_list(F.struct("match_no", "part_no", new.alias("new")))).alias("parts"))
+    rows = _with_matches(docs.where(personal).select(
+        F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"), "text")).select(
+        "document", digest.alias("matches_key"), F.split("text", F.col("pattern"), -1).alias("pieces"))
     # Parts come in text order; a NUL stands before the first part of each match.
     by_match = F.transform(F.col("parts"), lambda p: F.concat(F.when(p["part_no"] == 0, "\0").otherwise(""), p["new"]))
     news = F.slice(F.split(F.array_join(by_match, ""), "\0"), 2, F.size("parts"))
