@@ -40,8 +40,10 @@ PATTERNS = {
     "card": r"(?<![\w.-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)",
     "name": rf"{_TITLE}\p{{Lu}}[\p{{L}}'-]+{_MORE_NAMES}",
 }
-# All of them start where a word does, which spares most positions of a text.
-PERSONAL_DATA = rf"(?<!\w)(?:{'|'.join(PATTERNS.values())})"
+# Most start where a word does, which spares most positions of a text. An IP address may also follow
+# a letter or underscore, and a titled name a digit or underscore.
+PERSONAL_DATA = (rf"(?<!\w)(?:{'|'.join(PATTERNS.values())})"
+                 rf"|(?=\d)(?<=[A-Za-z_]){PATTERNS['ip']}|(?<=[\d_]){PATTERNS['name']}")
 # What a surrogate takes over unchanged: what says which kind of value follows.
 _LEAD = rf"^(?:{_TITLE}|{_SECRET}|AKIA|{_COUNTRY})"
 KEY_SETTING = "spark.anonlytics.surrogateKey"
