@@ -5,7 +5,8 @@ whole windows of its own. What is left of it, and every shorter document, waits
 Windows are opened from the longest tier down, each as long as its tier's context size. A window
 takes the longest waiting piece that still fits, from its own tier first and then from shorter
 ones; what nothing fits is filled by cutting the next piece. So only the last window of a task
-can hold padding. Finished windows are dealt to step groups of equal count so that length and
+can hold padding. A task packs short stretches of its documents, each to its end before the next,
+so sequences follow the order of the documents and keep their mixture of sources. Finished windows are dealt to step groups of equal count so that length and
 attention cost (the sum of squared lengths) are nearly equal in each.
 
 Each task packs the documents of its own partition, holding a bounded number of windows, so
@@ -27,8 +28,8 @@ from anonlytics.llm.tokenizing import tokenizer_of
 WINDOW = 4096
 TIERS = (512, 1024, 2048, 4096)
 STEP_SEQUENCES = 8
-# Windows' worth of tokens that a task gathers before it packs them.
-LOOKAHEAD = 512
+# Windows' worth of tokens in a stretch of documents that is packed together.
+STRETCH = 128
 _SEQUENCES_PER_TASK = 1 << 32
 
 PIECE_SCHEMA = ("doc_id long, start long, length long, token_ids binary, doc_tokens long, "
@@ -71,10 +72,14 @@ class _Tiers:
                 return piece
         return None
 
-    def window(self) -> list[_Piece]:
-        """Fill one window of the longest waiting piece's context size."""
-        pieces = [self.longest()]
-        gap = TIERS[bisect.bisect_left(TIERS, pieces[0].length)] - pieces[0].length
+    def fill(self, pieces: list[_Piece]) -> int:
+        """Fill a window that holds ``pieces``, the first of which set its context size; return what stays free.
+
+        An empty window gets the longest waiting piece first.
+        """
+        if not pieces:
+            pieces.append(self.longest())
+        gap = TIERS[bisect.bisect_left(TIERS, pieces[0].length)] - sum(p.length for p in pieces)
         while gap and (piece := self.longest(gap)):
             pieces.append(piece)
             gap -= piece.length
@@ -82,7 +87,8 @@ class _Tiers:
             head, rest = piece.cut(gap)
             pieces.append(head)
             self.add(rest)
-        return pieces
+            gap = 0
+        return gap
 
 
 def _numbered(windows: list[list[_Piece]], first: int) -> pa.RecordBatch:
@@ -113,14 +119,22 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = tokenizer_of(vocabulary)
-        tiers, windows = _Tiers(), []
+        tiers, windows, begun, gathered = _Tiers(), [], [], 0
         number = TaskContext.get().partitionId() * _SEQUENCES_PER_TASK
 
-        def finished() -> pa.RecordBatch:
+        def empty_tiers() -> None:
+            """Pack all that waits; a window that is not full yet is the first to be filled next time."""
+            nonlocal begun
+            while tiers.tokens:
+                if not tiers.fill(begun):
+                    windows.append(begun)
+                    begun = []
+
+        def finished(count: int) -> pa.RecordBatch:
             nonlocal number, windows
-            rows = _numbered(windows, number)
-            number += -(-len(windows) // STEP_SEQUENCES) * STEP_SEQUENCES
-            windows = []
+            rows = _numbered(windows[:count], number)
+            number += -(-count // STEP_SEQUENCES) * STEP_SEQUENCES
+            windows = windows[count:]
             return rows
 
         for batch in batches:
@@ -131,14 +145,15 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
                 for start in range(0, last, WINDOW):
                     windows.append([_Piece(doc_id, start, ids[start:start + WINDOW], tokens)])
                 tiers.add(_Piece(doc_id, last, ids[last:], tokens))
-                if tiers.tokens >= 2 * LOOKAHEAD * WINDOW:
-                    while tiers.tokens >= LOOKAHEAD * WINDOW:
-                        windows.append(tiers.window())
-                if len(windows) >= LOOKAHEAD:
-                    yield finished()
-        while tiers.tokens:
-            windows.append(tiers.window())
+                gathered += tokens
+                if gathered >= STRETCH * WINDOW:
+                    empty_tiers()
+                    yield finished(len(windows) // STEP_SEQUENCES * STEP_SEQUENCES)
+                    gathered = 0
+        empty_tiers()
+        if begun:
+            windows.append(begun)
         if windows:
-            yield finished()
+            yield finished(len(windows))
 
     return docs.select("doc_id", "text").mapInArrow(pack, PIECE_SCHEMA)

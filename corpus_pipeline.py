@@ -41,9 +41,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut the documents' token ids into training sequences."""
+    """Cut the documents' token ids into training sequences, in the order in which ``docs`` was written.
+
+    Spark reads large files first, so the order comes from the files' numbers and the rows' places.
+    """
     vocabulary = read_vocabulary(jobs.vocabulary_file(None))
-    return packing.pack_documents(docs, vocabulary, jobs.END_OF_DOCUMENT)
+    name = F.col("_metadata.file_name")
+    written = docs.select("doc_id", "text", F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("long").alias("file_no"),
+                          name.alias("file_name"), F.col("_metadata.row_index").alias("row_no"))
+    order = ["file_no", "file_name", "row_no"]
+    return packing.pack_documents(written.repartitionByRange(*order).sortWithinPartitions(*order), vocabulary, jobs.END_OF_DOCUMENT)
 
 
 STAGES = [
