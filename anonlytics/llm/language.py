@@ -7,7 +7,8 @@ before the n-gram, not occurrences. The models are stored as arrays sorted by n-
 column per language. Contexts end at word starts, so a long text can be scored in pieces.
 
 A text gets the language with the lowest cross-entropy per character. The certainty of a verdict
-and the limit for rejecting a text come from labelled texts that took no part in counting.
+and the limit for rejecting a text come from labelled texts that took no part in counting. Languages
+with few labelled texts set none aside; a text of theirs is rejected if guessing does as well.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ ORDER = 4
 DISCOUNT = 0.75
 # Labelled texts per language that are used, at most about this many; a fifth of them calibrates.
 TRAINING_TEXTS = 1500
+# A language with fewer labelled texts than this needs all of them for counting.
+CALIBRATED_FROM = 20
 # A text is rejected if its entropy is above this multiple of the highest met in calibration.
 REJECT_ABOVE = 1.25
 UNKNOWN = "und"
@@ -95,7 +98,7 @@ class LanguageModels:
     shares: list[HashedColumns] = field(default_factory=list)  # by order, from single characters on
     freed: list[HashedColumns] = field(default_factory=list)
     sharpness: float = 1.0
-    highest_entropy: float = np.inf
+    highest_entropy: np.ndarray = field(default_factory=lambda: np.array([np.inf]))  # by language, or one for all
 
     def log_probability(self, grams: np.ndarray) -> np.ndarray:
         """Log-probability of each n-gram's last character after the others, by language."""
@@ -173,13 +176,15 @@ def fit_languages(labelled: DataFrame, training_texts: int = TRAINING_TEXTS) ->
     without text or language are left out; if none are left, the result knows no language.
     """
     labelled = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
-    share = {r["lang"]: min(1.0, training_texts / r["count"]) for r in labelled.groupBy("lang").count().collect()}
+    texts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    share = {lang: min(1.0, training_texts / n) for lang, n in texts.items()}
+    calibrated = [lang for lang, n in texts.items() if n >= CALIBRATED_FROM]
     if not share:
         return LanguageModels([])
     limit = F.create_map(*(F.lit(x) for lang, s in share.items() for x in (lang, int(s * 1_000_000))))
     draw = F.xxhash64("doc_id", "text")
     sample = labelled.where(F.pmod(draw, F.lit(1_000_000)) < limit[F.col("lang")]).withColumn(
-        "calibrates", F.pmod(F.shiftright(draw, 32), F.lit(5)) == 0)
+        "calibrates", (F.pmod(F.shiftright(draw, 32), F.lit(5)) == 0) & F.col("lang").isin(calibrated))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -209,7 +214,9 @@ def fit_languages(labelled: DataFrame, training_texts: int = TRAINING_TEXTS) ->
         truth = [models.languages.index(lang) for lang in held["lang"]]
         fit = lambda s: np.log(_certainty(found, s)[range(len(truth)), truth] + 1e-9).sum()
         models.sharpness = max(2.0 ** np.arange(-2, 7), key=fit)
-        models.highest_entropy = REJECT_ABOVE * float(found.min(axis=1).max())
+        highest = REJECT_ABOVE * float(found.min(axis=1).max())
+        models.highest_entropy = np.array([highest if lang in calibrated else max(highest, np.log(models.characters))
+                                           for lang in models.languages])
     return models
 
 
@@ -230,7 +237,7 @@ def language_of(text: Column, models: LanguageModels) -> Column:
             "lang_pred": np.where(known, names[best], UNKNOWN),
             "score": np.where(known, _certainty(entropies, models.sharpness).max(axis=1), 0.0),
             "entropy": pd.Series(lowest).where(known),
-            "rejected": ~known | (lowest > models.highest_entropy)})
+            "rejected": ~known | (lowest > models.highest_entropy.take(best, mode="clip"))})
 
     # Marked so that a filter on the result does not score the text a second time.
     return F.pandas_udf(identify, "lang_pred string, score double, entropy double, rejected boolean").asNondeterministic()(text)
