@@ -18,6 +18,7 @@ from anonlytics.llm.tokenizing import read_vocabulary
 from anonlytics.settings import new_job_dir
 
 SHARDS = 16
+TOTALS_BATCHES = 4
 END_OF_DOCUMENT = 2
 VOCABULARY = "word_bpe_49k"
 
@@ -78,10 +79,22 @@ def packed_documents(spark: SparkSession, data_dir: str, vocabulary_path: str |
 
 
 def token_totals(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer version, with all documents as the first batch."""
+    """Documents and tokens by source, language and tokenizer version, kept up to date by batches of changes.
+
+    The first batch brings only the beginnings of its documents, which a later batch revises to whole
+    texts, and the last batch of documents arrives twice. The totals are those of all documents.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     totals = rollups.TokenTotals(spark, new_job_dir(spark, "token_totals"))
-    totals.commit("documents", rollups.inserted(docs, VOCABULARY), vocabulary_file(vocabulary_path))
+    vocabulary = vocabulary_file(vocabulary_path)
+    number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(TOTALS_BATCHES))
+    first, *others = [docs.where(number == i) for i in range(TOTALS_BATCHES)]
+    drafts = first.withColumn("text", F.substring("text", 1, 1000))
+    changes = [("drafts", rollups.inserted(drafts, VOCABULARY)),
+               ("revision", rollups.revised(drafts, first, VOCABULARY)),
+               *((f"documents {i}", rollups.inserted(batch, VOCABULARY)) for i, batch in enumerate(others, start=1))]
+    for name, batch in [*changes, changes[-1]]:
+        totals.commit(name, batch, vocabulary)
     return totals.totals()
 
 
