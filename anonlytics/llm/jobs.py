@@ -13,7 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from anonlytics.llm import language, mixing, packing, quality, rollups, sharding, simhash, surrogates, urls, vectors
+from anonlytics.llm import (
+    infilling, language, mixing, packing, quality, repeated_lines, rollups, sharding, simhash, surrogates, urls, vectors)
 from anonlytics.llm.tokenizing import read_vocabulary
 from anonlytics.settings import new_job_dir
 
@@ -103,3 +104,19 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     dealt = sharding.shard_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), SHARDS)
     return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), F.col("shard").cast("int").alias("shard"),
                         "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fill-in-the-middle example of every document, as a checksum beside that of the text restored from it."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    made = docs.select("doc_id", infilling.infill(F.col("text"), F.col("doc_id")).alias("made")).select("doc_id", "made.*")
+    restored = infilling.restore(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that it shares with later ones; the text itself as a checksum."""
+    left = repeated_lines.drop_repeated_lines(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    text = F.coalesce("document.text", F.lit(""))
+    return left.select("document.doc_id", "n_lines", "n_dropped", F.sha2(text, 256).alias("kept_sha256"))
