@@ -58,11 +58,12 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documen
         .where(F.char_length(key) >= min_chars)
         .select("doc_id", "text_hash", "place", F.xxhash64(key).alias("hash"), F.xxhash64(F.lit(1), key).alias("other_hash")),
         new_job_dir(spark, "line_hashes"))
-    shared = (
+    # Written, so that the join below reads two plain shuffles, of which Spark can split a very common line.
+    shared = materialize(
         lines.groupBy("hash", "other_hash")
         .agg(F.count_distinct(F.struct("doc_id")).alias("documents"), F.max("doc_id").alias("keeper"))
-        .where(F.col("documents") >= min_documents).drop("documents")
-    )
+        .where(F.col("documents") >= min_documents).drop("documents"),
+        new_job_dir(spark, "shared_lines"))
     dropped = (
         lines.join(shared, ["hash", "other_hash"]).where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
         .groupBy(F.col("doc_id").alias("dropped_id"), F.col("text_hash").alias("dropped_hash"))
