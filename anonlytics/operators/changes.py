@@ -24,7 +24,7 @@ def staging_changes(landing: DataFrame) -> DataFrame:
     """
     loads = landing.groupBy("batch_id").agg(F.min("loaded_ts").alias("batch_loaded"))
     best = lookup_join(merge_by_key(landing, ("batch_id", "id")), loads, "batch_id", how="inner")
-    best = best.withColumn("place", F.row_number().over(Window.partitionBy("id").orderBy(*newest_first())))
+    best = best.withColumn("place", F.row_number().over(Window.partitionBy("id").orderBy(*newest_first(landing.schema))))
     applied = Window.partitionBy("id").orderBy("batch_loaded", "batch_id")
     so_far = applied.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     now, before = F.col("now"), F.col("before")

@@ -15,29 +15,36 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from anonlytics.functions.persons import row_hash
 from anonlytics.operators.joins import lookup_join
 
 LANDING_META = ("batch_id", "loaded_ts", "source_file")
 
-
 # Columns that settle a tie left by the winner order, so a merge is deterministic
 # even when tied rows are not exact copies.
-TIE_BREAK = ("phone", "firstname", "lastname", "birthday", "gender", "website", "image", "address")
+TIE_BREAK = ("phone", "firstname", "lastname", "birthday", "gender", "website", "image", "address", "batch_id")
+
+
+def nulls_last(value: Column, dtype: T.DataType) -> list[Column]:
+    """Ascending order of a column with NULL last at every depth; structs compare field by field."""
+    if not isinstance(dtype, T.StructType):
+        return [value.asc_nulls_last()]
+    inner = [c for f in dtype.fields for c in nulls_last(value.getField(f.name), f.dataType)]
+    return [value.isNull().asc(), *inner]
 
 
-def newest_first() -> list[Column]:
+def newest_first(schema: T.StructType) -> list[Column]:
     """Winner order for one id: latest extraction, latest load, greatest file, smallest e-mail.
 
-    Remaining ties go to the smallest of the ``TIE_BREAK`` columns, NULL last.
+    Remaining ties go to the smallest of the ``TIE_BREAK`` columns that ``schema`` has, NULL last.
     """
     return [
         F.col("extracted_ts").desc(),
         F.col("loaded_ts").desc(),
         F.col("source_file").desc(),
-        F.col("email").asc_nulls_last(),
-        *[F.col(c).asc_nulls_last() for c in TIE_BREAK],
+        *[o for c in ("email", *TIE_BREAK) if c in schema.names for o in nulls_last(F.col(c), schema[c].dataType)],
     ]
 
 
@@ -48,7 +55,7 @@ def dedup_exact(df: DataFrame) -> DataFrame:
 
 def merge_by_key(df: DataFrame, keys: tuple[str, ...] = ("id",), order: list[Column] | None = None) -> DataFrame:
     """One row per key: the first row in ``order`` (newest extraction by default)."""
-    w = Window.partitionBy(*keys).orderBy(*(order or newest_first()))
+    w = Window.partitionBy(*keys).orderBy(*(order or newest_first(df.schema)))
     return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
@@ -167,7 +174,7 @@ def person_history(df: DataFrame, work_dir: str, tracked: tuple[str, ...] = ("em
     ties = ["email"] + [c for c in tracked if c != "email"]
     order = [
         F.col("id").asc(), F.col("extracted_ts").asc(), F.col("loaded_ts").asc(), F.col("source_file").asc(),
-        *[F.col(c).asc_nulls_last() for c in ties],
+        *[o for c in ties for o in nulls_last(F.col(c), df.schema[c].dataType)],
     ]
     rows = df.select("id", "extracted_ts", "loaded_ts", "source_file", *tracked).dropDuplicates()
     (

@@ -56,7 +56,7 @@ SELECT """ + PERSON_COLUMNS + """ FROM (
                                  source_file DESC, email ASC NULLS LAST, phone ASC NULLS LAST,
                                  firstname ASC NULLS LAST, lastname ASC NULLS LAST, birthday ASC NULLS LAST,
                                  gender ASC NULLS LAST, website ASC NULLS LAST, image ASC NULLS LAST,
-                                 address ASC NULLS LAST) AS rn
+                                 address ASC NULLS LAST, batch_id) AS rn
     FROM person_landing
 ) WHERE rn = 1
 """

@@ -49,7 +49,6 @@ def work_root(spark: SparkSession) -> str:
         )
     root = tempfile.mkdtemp(prefix="anonlytics-")
     log.warning("spark.checkpoint.dir unset in local mode; using %s", root)
-    spark.conf.set(_CHECKPOINT_KEY, root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 
