@@ -20,7 +20,7 @@ from anonlytics.plans.demographics import anonymized_flat
 from anonlytics.settings import DEFAULT_AS_OF, DEFAULT_RUN_TS, new_job_dir
 from anonlytics.sources.landing import land_json as land_json_files
 from anonlytics.sources.landing import read_landed_json
-from anonlytics.sources.sinks import remove_written
+from anonlytics.sources.sinks import is_written, remove_written
 from anonlytics.sources.tables import read_persons
 
 log = logging.getLogger(__name__)
@@ -84,11 +84,6 @@ def _mark_applied(spark: SparkSession, root: str, seq: int, batch_id: int) -> No
     fs.create(marker, True).close()
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark write to ``path`` finished (its job commit leaves ``_SUCCESS``)."""
-    return path_exists(spark, f"{path}/_SUCCESS")
-
-
 def snapshot_at(spark: SparkSession, root: str, seq: int) -> DataFrame:
     """The staging snapshot after the batch applied as number ``seq``.
 
@@ -102,7 +97,7 @@ def snapshot_at(spark: SparkSession, root: str, seq: int) -> DataFrame:
     if fs.exists(base_dir):
         for st in fs.listStatus(base_dir):
             name = st.getPath().getName()
-            if name.startswith("base=") and int(name[5:]) <= seq and _committed(spark, f"{root}/snapshot/{name}"):
+            if name.startswith("base=") and int(name[5:]) <= seq and is_written(spark, f"{root}/snapshot/{name}"):
                 bases.append(int(name[5:]))
     base = max(bases, default=0)
     paths = [f"{root}/snapshot/base={base}"] if base else []
@@ -134,7 +129,7 @@ def upsert_batches_into(spark: SparkSession, landing: DataFrame, root: str, stop
 
     def compact() -> None:
         target = f"{root}/snapshot/base={seq}"
-        if _committed(spark, target):
+        if is_written(spark, target):
             return
         snapshot_at(spark, root, seq).write.mode("overwrite").parquet(target)
         for path in written:

@@ -47,10 +47,11 @@ def read_landed_json(spark: SparkSession, root: str, schema: T.StructType, batch
     return read.select(*[f.name for f in schema.fields])
 
 
-def _relative_path(file_path: F.Column, root: str) -> F.Column:
-    """The part of a file URI after ``root``."""
+def relative_path(file_path: F.Column, root: str) -> F.Column:
+    """The part of a file URI after ``root``, as the file is named (a URI writes a space as %20)."""
     anchor = re.escape(root.rstrip("/").split(":", 1)[-1].lstrip("/"))
-    return F.regexp_extract(file_path, rf"{anchor}/(.*)$", 1)
+    plain = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
+    return F.regexp_extract(plain, rf"{anchor}/(.*)$", 1)
 
 
 def load_landing(
@@ -78,7 +79,7 @@ def load_landing(
         .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
         .option("recursiveFileLookup", "true")
         .json(root)
-        .withColumn(source_col, _relative_path(F.col("_metadata.file_path"), root))
+        .withColumn(source_col, relative_path(F.col("_metadata.file_path"), root))
     )
     raw.write.mode("overwrite").parquet(staging_dir)
     parsed = spark.read.parquet(staging_dir)

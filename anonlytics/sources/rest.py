@@ -8,7 +8,8 @@ executors, never on the driver:
   ``request_plan``'s output) into a DataFrame of outcomes with ``mapInPandas``;
 * ``PersonsApiDataSource`` is a Python data source
   (``spark.read.format("persons_api")``) that plans one partition per group of
-  windows of a single span.
+  windows of a single span. As a stream (``spark.readStream``) it fetches each window
+  once and remembers in the checkpoint up to which date it has come.
 
 Retry policy: a response is good when it is HTTP 200 with a JSON body; a read
 timeout ends the request at once; any other failure (connection error, bad JSON,
@@ -23,6 +24,7 @@ need no network.
 
 from __future__ import annotations
 
+import datetime as dt
 import importlib
 import json
 import time
@@ -182,9 +184,9 @@ def fetch_requests(
 # ---------------------------------------------------------------- Python data source
 
 try:
-    from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+    from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 except ImportError:  # older Spark without Python data sources
-    DataSource = DataSourceReader = InputPartition = object
+    DataSource = DataSourceReader = DataSourceStreamReader = InputPartition = object
 
 
 def resolve_transport(options: Mapping[str, str]) -> Transport:
@@ -203,17 +205,17 @@ class WindowGroup(InputPartition):
         self.windows = windows
 
 
-class PersonsApiReader(DataSourceReader):
-    """Plans window groups on the driver from the options and fetches them on executors."""
+class _WindowReader:
+    """Cuts the span that the options name into windows and fetches them."""
 
     def __init__(self, options: dict):
         self.options = options
 
-    def _windows(self) -> list[tuple[str, str]]:
-        import datetime as dt
+    def _span(self) -> tuple[dt.date, dt.date]:
+        end = self.options.get("end_date") or self.options["as_of"]
+        return dt.date.fromisoformat(self.options["start_date"]), dt.date.fromisoformat(end)
 
-        start = dt.date.fromisoformat(self.options["start_date"])
-        end = dt.date.fromisoformat(self.options.get("end_date") or self.options["as_of"])
+    def _windows(self, start: dt.date, end: dt.date) -> list[tuple[str, str]]:
         as_of = dt.date.fromisoformat(self.options["as_of"])
         step = int(self.options.get("interval_days", "365"))
         if step < 1:
@@ -226,14 +228,13 @@ class PersonsApiReader(DataSourceReader):
             d += dt.timedelta(days=step)
         return out
 
-    def partitions(self):
-        windows = self._windows()
+    def _groups(self, windows: list[tuple[str, str]]) -> list[WindowGroup]:
         k = max(1, int(self.options.get("parallelism", "4")))
         return [WindowGroup(windows[i::k]) for i in range(k) if windows[i::k]]
 
     def read(self, partition):
-        n = len(self._windows())
-        quota = int(self.options.get("target_rows", "30000")) // max(n - 1, 1)
+        n = len(self._windows(*self._span()))
+        quota = self.options.get("quantity") or int(self.options.get("target_rows", "30000")) // max(n - 1, 1)
         base = self.options.get("base_url", "https://persons-api.example.test/v2").rstrip("/")
         policy = RetryPolicy(
             max_attempts=int(self.options.get("max_attempts", "4")),
@@ -249,11 +250,36 @@ class PersonsApiReader(DataSourceReader):
                    r["sleep_seconds"])
 
 
+class PersonsApiReader(_WindowReader, DataSourceReader):
+    """Plans window groups on the driver from the options and fetches them on executors."""
+
+    def partitions(self):
+        return self._groups(self._windows(*self._span()))
+
+
+class PersonsApiStreamReader(_WindowReader, DataSourceStreamReader):
+    """The same windows as a stream whose offset is the first birth date not fetched yet.
+
+    A later run with a later ``end_date`` goes on where the last one ended. A micro-batch holds all
+    open windows; one that failed is fetched again, a committed one never is.
+    """
+
+    def initialOffset(self) -> dict:
+        return {"next": self._span()[0].isoformat()}
+
+    def latestOffset(self) -> dict:
+        return {"next": (self._span()[1] + dt.timedelta(days=1)).isoformat()}
+
+    def partitions(self, start: dict, end: dict):
+        last = dt.date.fromisoformat(end["next"]) - dt.timedelta(days=1)
+        return self._groups(self._windows(dt.date.fromisoformat(start["next"]), last))
+
+
 class PersonsApiDataSource(DataSource):
     """``spark.read.format("persons_api")``: one row per window with the raw response.
 
     Options: start_date, end_date (default as_of), as_of, interval_days,
-    target_rows, base_url, parallelism, max_attempts, retry_sleep_s, throttle_s,
+    target_rows (or quantity, the persons per call), base_url, parallelism, max_attempts, retry_sleep_s, throttle_s,
     method, body, header.<name> and transport ('module:function', default HTTP).
     """
 
@@ -267,3 +293,6 @@ class PersonsApiDataSource(DataSource):
 
     def reader(self, schema):
         return PersonsApiReader(self.options)
+
+    def streamReader(self, schema):
+        return PersonsApiStreamReader(self.options)

@@ -24,6 +24,12 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
+def is_written(spark, path: str) -> bool:
+    """Whether a Spark write to ``path`` finished (its job commit leaves ``_SUCCESS``)."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p))
+
+
 def remove_written(spark, path: str) -> None:
     """Delete a folder this run wrote itself (an obsolete version or round), recursively."""
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
