@@ -13,6 +13,7 @@ from anonlytics.operators import landing as L
 from anonlytics.operators import privacy_checks
 from anonlytics.operators import quality as Q
 from anonlytics.operators import reports as R
+from anonlytics.operators.linkage import FIELDS, link_records
 from anonlytics.operators.reshape import standardize
 from anonlytics.plans.demographics import anonymized_flat
 from anonlytics.settings import DEFAULT_AS_OF, new_job_dir
@@ -109,6 +110,17 @@ def k_anonymous_release(spark: SparkSession, data_dir: str, as_of: dt.date = DEF
     return materialize(release, f"{job}/release")
 
 
+def link_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows with a key that is equal for the same person, found without using ids.
+
+    The learned weight of each field, and the shares of true pairs compared and linked, are written next to it.
+    """
+    job = new_job_dir(spark, "link_persons")
+    persons, learned = link_records(read_persons(spark, data_dir).select("id", *FIELDS), f"{job}/work")
+    write_table(learned, f"{job}/learned")
+    return materialize(persons.select("id", "firstname", "lastname", "birthday", "email", "phone", "person_key"), f"{job}/persons")
+
+
 def country_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country codes seen with more than one country name."""
     return Q.country_consistency(read_persons(spark, data_dir))

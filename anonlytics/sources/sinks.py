@@ -30,6 +30,13 @@ def is_written(spark, path: str) -> bool:
     return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p))
 
 
+def folder_names(spark, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it doesn't exist."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+
+
 def remove_written(spark, path: str) -> None:
     """Delete a folder this run wrote itself (an obsolete version or round), recursively."""
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
