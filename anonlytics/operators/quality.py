@@ -54,23 +54,24 @@ def name_key() -> Column:
     return F.lower(trim_white_space(F.col("address.country")))
 
 
-def row_failures(as_of: dt.date = DEFAULT_AS_OF, timely_days: int = 30, birth: str = "__birth") -> dict[str, Column]:
+def row_failures(as_of: dt.date | Column = DEFAULT_AS_OF, timely_days: int = 30, birth: str = "__birth") -> dict[str, Column]:
     """Boolean failure condition per row-level rule, except the lookup rule.
 
-    ``birth`` names the parsed birth-date column (see ``with_birth_date``).
+    ``as_of`` may be a date column; ``birth`` names the parsed birth-date column (see ``with_birth_date``).
     """
     birthday = F.col("birthday")
     valid = F.col(birth)
-    cutoff = dt.datetime.combine(as_of - dt.timedelta(days=timely_days), dt.time(), dt.timezone.utc)
+    today = as_of if isinstance(as_of, Column) else F.lit(as_of)
+    cutoff = F.timestamp_seconds(F.unix_date(F.date_sub(today, timely_days)).cast("long") * 86_400)
     return {
         "id_present": F.col("id").isNull(),
         "birthday_present": _blank(birthday),
         "email_present": _blank(F.col("email")),
         "country_present": F.col("address").isNull() | _blank(F.col("address.country")),
         "birthday_valid": ~_blank(birthday) & valid.isNull(),
-        "birthday_not_future": valid > F.lit(as_of),
+        "birthday_not_future": valid > today,
         "email_has_at": F.col("email").isNotNull() & ~F.col("email").contains("@"),
-        "extracted_timely": F.col("extracted_ts") < F.lit(cutoff),
+        "extracted_timely": F.col("extracted_ts") < cutoff,
     }
 
 

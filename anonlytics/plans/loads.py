@@ -20,7 +20,7 @@ from anonlytics.plans.demographics import anonymized_flat
 from anonlytics.settings import DEFAULT_AS_OF, DEFAULT_RUN_TS, new_job_dir
 from anonlytics.sources.landing import land_json as land_json_files
 from anonlytics.sources.landing import read_landed_json
-from anonlytics.sources.sinks import is_written, remove_written
+from anonlytics.sources.sinks import is_written, path_exists, remove_written
 from anonlytics.sources.tables import read_persons
 
 log = logging.getLogger(__name__)
@@ -34,11 +34,6 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 # ---------------------------------------------------------------- landing JSON
 
 def land_json(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

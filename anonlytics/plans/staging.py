@@ -8,16 +8,19 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from anonlytics.functions.persons import utc_day
 from anonlytics.operators import changes as C
 from anonlytics.operators import landing as L
 from anonlytics.operators import privacy_checks
 from anonlytics.operators import quality as Q
 from anonlytics.operators import reports as R
+from anonlytics.operators.batch_history import FACTOR, batch_metrics, judge_batches
+from anonlytics.operators.clustering import add_file_numbers, files_read, write_clustered
 from anonlytics.operators.linkage import FIELDS, link_records
 from anonlytics.operators.reshape import standardize
 from anonlytics.plans.demographics import anonymized_flat
 from anonlytics.settings import DEFAULT_AS_OF, new_job_dir
-from anonlytics.sources.sinks import materialize, write_table
+from anonlytics.sources.sinks import materialize, path_exists, write_table
 from anonlytics.sources.tables import read_persons, read_table
 
 log = logging.getLogger(__name__)
@@ -121,6 +124,39 @@ def link_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(persons.select("id", "firstname", "lastname", "birthday", "email", "phone", "person_key"), f"{job}/persons")
 
 
+def clustered_table(spark: SparkSession, data_dir: str, files: int = 64) -> DataFrame:
+    """Landed rows written anew, so that filters on extraction date, country code or id read only some of the ``files``.
+
+    How many files such filters read is written next to the table.
+    """
+    job = new_job_dir(spark, "clustered_table")
+    persons = read_persons(spark, data_dir)
+    day, country = utc_day("extracted_ts"), F.col("address.country_code")
+    numbered = add_file_numbers(persons, {"day": day, "country": country}, {"id": F.col("id")}, files)
+    table = write_clustered(numbered, f"{job}/table")
+    write_table(files_read(table, {"day": day, "country": country, "id": F.col("id")}), f"{job}/files_read")
+    return table
+
+
+def extend_batch_history(landing: DataFrame, rules: DataFrame, country_codes: DataFrame, path: str) -> DataFrame:
+    """Add the metrics of batches that the history at ``path`` doesn't hold yet; returns the history."""
+    spark, schema = landing.sparkSession, "batch_id long, loaded timestamp, metric string, value double"
+    known = spark.read.schema(schema).parquet(path).select("batch_id").distinct() if path_exists(spark, path) else None
+    new = landing if known is None else landing.join(F.broadcast(known), "batch_id", "left_anti")
+    batch_metrics(new, rules, country_codes).write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def unusual_batches(spark: SparkSession, data_dir: str, factor: float = FACTOR) -> DataFrame:
+    """Each batch's size and quality metrics, judged by those of all earlier batches; unusual ones go to an alert table."""
+    job = new_job_dir(spark, "unusual_batches")
+    history = extend_batch_history(read_persons(spark, data_dir), read_table(spark, data_dir, "quality_rules"),
+                                   read_table(spark, data_dir, "country_codes"), f"{job}/history")
+    judged = materialize(judge_batches(history, factor), f"{job}/judged")
+    write_table(judged.where("unusual"), f"{job}/alerts")
+    return judged
+
+
 def country_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country codes seen with more than one country name."""
     return Q.country_consistency(read_persons(spark, data_dir))

@@ -214,3 +214,50 @@ LAYERED_MART_SQL = STANDARDIZED_PERSONS_SQL.replace("FROM person_landing", "FROM
 """).replace("SELECT t.id,", ", std AS (SELECT t.id,") + """)
 SELECT address_country AS country, email_domain, age_range, CAST(count(*) AS BIGINT) AS persons FROM std GROUP BY 1, 2, 3
 """
+
+# Each batch's rows and failing shares against the medians of all earlier batches.
+UNUSUAL_BATCHES_SQL = """
+WITH b AS (SELECT batch_id, min(loaded_ts) AS loaded, CAST(timezone('UTC', min(loaded_ts)) AS DATE) AS today FROM person_landing GROUP BY 1),
+p AS (
+    SELECT *,
+           CASE WHEN regexp_full_match(birthday, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+                THEN try_strptime(birthday, '%Y-%m-%d')::DATE END AS bdate,
+           upper(trim(address.country_code)) AS code
+    FROM person_landing JOIN b USING (batch_id)
+), codes AS (
+    SELECT batch_id, code, count(*) AS n, count(DISTINCT nullif(lower(trim(address.country)), '')) AS names
+    FROM p WHERE code IS NOT NULL GROUP BY 1, 2
+), mixed AS (SELECT batch_id, sum(n) AS n FROM codes WHERE names > 1 GROUP BY 1),
+m AS (
+    SELECT batch_id, any_value(loaded) AS loaded, count(*) AS checked,
+           count_if(id IS NULL) AS id_present,
+           count_if(birthday IS NULL OR trim(birthday) = '') AS birthday_present,
+           count_if(email IS NULL OR trim(email) = '') AS email_present,
+           count_if(address IS NULL OR address.country IS NULL OR trim(address.country) = '') AS country_present,
+           count_if(birthday IS NOT NULL AND trim(birthday) <> '' AND (bdate IS NULL OR year(bdate) < 1)) AS birthday_valid,
+           count_if(bdate > today AND year(bdate) >= 1) AS birthday_not_future,
+           count_if(email IS NOT NULL AND NOT contains(email, '@')) AS email_has_at,
+           count_if(code IS NOT NULL AND code NOT IN (SELECT country_code FROM country_codes)) AS country_code_known,
+           count_if(timezone('UTC', extracted_ts) < today - INTERVAL 30 DAY) AS extracted_timely,
+           count(*) - count(DISTINCT id) AS id_unique,
+           CAST(coalesce(any_value(mixed.n), 0) AS BIGINT) AS country_code_consistent
+    FROM p LEFT JOIN mixed USING (batch_id) GROUP BY 1
+), l AS (
+    UNPIVOT m ON id_present, birthday_present, email_present, country_present, birthday_valid,
+                 birthday_not_future, email_has_at, country_code_known, extracted_timely, id_unique,
+                 country_code_consistent
+    INTO NAME metric VALUE failed
+), v AS (
+    SELECT batch_id, loaded, metric, failed * 100.0::DOUBLE / checked AS value FROM l
+    WHERE metric IN (SELECT rule_name FROM quality_rules)
+    UNION ALL SELECT batch_id, loaded, 'rows', checked FROM m
+), o AS (SELECT *, row_number() OVER (PARTITION BY metric ORDER BY loaded, batch_id) AS pos FROM v),
+based AS (
+    SELECT o.*, (SELECT median(e.value) FROM o e WHERE e.metric = o.metric AND e.pos < o.pos) AS baseline FROM o
+), spread AS (
+    SELECT a.*, (SELECT median(abs(e.value - a.baseline)) FROM o e WHERE e.metric = a.metric AND e.pos < a.pos) AS deviation FROM based a
+)
+SELECT batch_id, metric, value, baseline, deviation,
+       CASE WHEN pos > 3 THEN abs(value - baseline) > 5 * deviation END AS unusual
+FROM spread
+"""

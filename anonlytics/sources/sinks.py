@@ -24,10 +24,15 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
+def path_exists(spark, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p))
+
+
 def is_written(spark, path: str) -> bool:
     """Whether a Spark write to ``path`` finished (its job commit leaves ``_SUCCESS``)."""
-    p = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p))
+    return path_exists(spark, f"{path}/_SUCCESS")
 
 
 def folder_names(spark, path: str) -> list[str]:

@@ -38,3 +38,13 @@ FROM (UNPIVOT m ON id_present, birthday_present, email_present, country_present,
                    birthday_not_future, email_has_at, country_code_known, extracted_timely
       INTO NAME rule_name VALUE failed)
 """
+
+# Gaps of over seven days between a country's records, up to 2025-04-15.
+SILENT_COUNTRIES_SQL = """
+WITH t AS (
+    SELECT DISTINCT upper(trim(address.country_code)) AS country_code, loaded_ts FROM person_landing
+    WHERE trim(address.country_code) <> ''
+), g AS (SELECT *, lead(loaded_ts) OVER (PARTITION BY country_code ORDER BY loaded_ts) AS resumed_ts FROM t)
+SELECT country_code, loaded_ts AS silent_since, loaded_ts + INTERVAL 7 DAY AS alert_ts, resumed_ts
+FROM g WHERE loaded_ts + INTERVAL 7 DAY < coalesce(resumed_ts, TIMESTAMPTZ '2025-04-15 00:00:00+00')
+"""
