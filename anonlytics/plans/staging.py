@@ -16,12 +16,13 @@ from anonlytics.operators import quality as Q
 from anonlytics.operators import reports as R
 from anonlytics.operators.batch_history import FACTOR, batch_metrics, judge_batches
 from anonlytics.operators.clustering import add_file_numbers, files_read, write_clustered
+from anonlytics.operators.dependencies import find_rules, plain_values
 from anonlytics.operators.linkage import FIELDS, link_records
 from anonlytics.operators.reshape import standardize
 from anonlytics.plans.demographics import anonymized_flat
 from anonlytics.settings import DEFAULT_AS_OF, new_job_dir
 from anonlytics.sources.sinks import materialize, path_exists, write_table
-from anonlytics.sources.tables import read_persons, read_table
+from anonlytics.sources.tables import LANDING_COLUMNS, read_persons, read_table
 
 log = logging.getLogger(__name__)
 
@@ -157,6 +158,14 @@ def unusual_batches(spark: SparkSession, data_dir: str, factor: float = FACTOR)
     return judged
 
 
+def consistency_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields of the merged persons determine others, with the number of exceptions."""
+    job = new_job_dir(spark, "consistency_rules")
+    persons = L.merge_by_key(read_persons(spark, data_dir)).drop(*[f.name for f in LANDING_COLUMNS])
+    values = plain_values(persons, ("address.coordinates.latitude", "address.coordinates.longitude"))
+    return find_rules(materialize(values, f"{job}/values"))
+
+
 def country_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country codes seen with more than one country name."""
     return Q.country_consistency(read_persons(spark, data_dir))
