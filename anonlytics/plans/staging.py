@@ -163,7 +163,9 @@ def consistency_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     job = new_job_dir(spark, "consistency_rules")
     persons = L.merge_by_key(read_persons(spark, data_dir)).drop(*[f.name for f in LANDING_COLUMNS])
     values = plain_values(persons, ("address.coordinates.latitude", "address.coordinates.longitude"))
-    return find_rules(materialize(values, f"{job}/values"))
+    # Each row is counted under hundreds of rules, so even a small table is worth many tasks.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return find_rules(materialize(values.repartition(tasks), f"{job}/values"))
 
 
 def country_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
