@@ -76,7 +76,8 @@ def packed_documents(spark: SparkSession, data_dir: str, vocabulary_path: str |
     """All documents as pieces of fixed-size training sequences; the ids themselves as a checksum."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     pieces = packing.pack_documents(docs, read_vocabulary(vocabulary_file(vocabulary_path)), END_OF_DOCUMENT)
-    return pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+    return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset", "step_group")
 
 
 def token_totals(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:

@@ -111,8 +111,7 @@ class LanguageModels:
     def entropies(self, texts: list[str | None]) -> np.ndarray:
         """Cross-entropy per character of each text by language; NaN for texts without a letter."""
         total, count = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
-        for owners, pieces in _pieces(texts):
-            grams, ends = grams_of(pieces)
+        for owners, grams, ends in _gram_batches(texts):
             if len(grams):
                 distinct, place = distinct_grams(grams)
                 sums = np.vstack([np.zeros(len(self.languages)), np.cumsum(self.log_probability(distinct)[place], axis=0)])
@@ -122,22 +121,45 @@ class LanguageModels:
             return total / count[:, None]
 
 
-def _pieces(texts: list[str | None]) -> Iterator[tuple[list[int], list[str]]]:
-    """Texts in batches of bounded size, long ones cut at spaces; with the position of each piece's text."""
-    owners, pieces, chars = [], [], 0
+def _pieces(text: str) -> Iterator[tuple[str, bool, bool]]:
+    """A lower-case text in pieces of bounded size, and whether each starts and ends inside a word.
+
+    Cuts are made between words where possible. A piece that starts inside a word repeats the
+    letters before it that its first n-grams need.
+    """
+    at, inside = 0, False
+    while at < len(text):
+        end = min(at + _BATCH_CHARS, len(text))
+        latest = min(end + _BATCH_CHARS, len(text))
+        while end < latest and text[end].isalpha():
+            end += 1
+        cut = end < len(text) and text[end].isalpha()
+        yield text[at - (ORDER - 1) * inside:end], inside, cut
+        at, inside = end, cut
+
+
+def _gram_batches(texts: list[str | None]) -> Iterator[tuple[list[int], np.ndarray, np.ndarray]]:
+    """The texts' n-grams in batches of bounded size: each piece's text, the n-grams, and where each piece's end."""
+    batch, chars = [], 0
+
+    def grams() -> tuple[list[int], np.ndarray, np.ndarray]:
+        owners, pieces, inside, cut = zip(*batch)
+        found, ends = grams_of(list(pieces))
+        starts, own = np.append(0, ends[:-1]), np.ones(len(found), dtype=bool)
+        for i in np.flatnonzero(inside):
+            own[starts[i]:starts[i] + ORDER - 1] = False  # counted with the piece before
+        own[ends[np.flatnonzero(cut)] - 1] = False  # no word ends there
+        return list(owners), found[own], np.append(0, np.cumsum(own))[ends]
+
     for i, text in enumerate(texts):
-        text, at = text or "", 0
-        while at < len(text):
-            end = text.find(" ", at + _BATCH_CHARS) if len(text) - at > _BATCH_CHARS else -1
-            end = len(text) if end < 0 else end
-            owners.append(i)
-            pieces.append(text[at:end])
-            chars, at = chars + end - at, end
+        for piece in _pieces((text or "").lower()):
+            batch.append((i, *piece))
+            chars += len(piece[0])
             if chars >= _BATCH_CHARS:
-                yield owners, pieces
-                owners, pieces, chars = [], [], 0
-    if pieces:
-        yield owners, pieces
+                yield grams()
+                batch, chars = [], 0
+    if batch:
+        yield grams()
 
 
 def build_models(counts: pd.DataFrame) -> LanguageModels:
@@ -190,8 +212,8 @@ def fit_languages(labelled: DataFrame, training_texts: int = TRAINING_TEXTS) ->
         for batch in batches:
             rows = batch.to_pandas()
             for lang, texts in rows.groupby("lang")["text"]:
-                for _, pieces in _pieces(list(texts)):
-                    grams, place = distinct_grams(grams_of(pieces)[0])
+                for _, grams, _ in _gram_batches(list(texts)):
+                    grams, place = distinct_grams(grams)
                     columns = [*grams.T.astype(np.int32), np.bincount(place, minlength=len(grams))]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([lang] * len(grams), pa.string()), *map(pa.array, columns)], ["lang", *_GRAM, "count"])

@@ -150,8 +150,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAIN
 
     ``docs`` needs ``doc_id`` and ``text``, ``labels`` needs ``doc_id`` and ``quality`` (1: good,
     0: bad, NULL: unknown); other columns are ignored. Returns ``doc_id``, the ``COUNTS``,
-    ``base_failed`` (under 50 words, or over half of the words in repeated passages), ``score``
-    and ``kept``. A NULL or empty text has no words and fails. A NULL ``doc_id`` is judged like any
+    ``base_failed`` (under 50 words, or over half of the words in repeated passages), ``kept``
+    and ``score``. A NULL or empty text has no words and fails. A NULL ``doc_id`` is judged like any
     other but never used for fitting; repeated rows get the same verdict. Without labels, the plain
     rules alone decide. An empty table gives no rows.
     """
@@ -185,4 +185,5 @@ def judge_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAIN
         counts.withColumn("base_failed", failed)
         .withColumn("score", score(F.struct(*COUNTS)))
         .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= MIN_SCORE))
+        .select("doc_id", *COUNTS[:5], "base_failed", "kept", "score", *COUNTS[5:])
     )

@@ -159,9 +159,9 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: i
     """One row per row of ``docs`` with its fingerprint and its group of near copies.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns ``doc_id``,
-    ``text_hash`` (64 bits, NULL text: a constant), ``fingerprint`` (16 hex digits),
-    ``component_id`` (the smallest ``doc_id`` reachable over links) and ``kept``, true for the one
-    document that stands for its group. Texts without words, NULL ones included, all have
+    ``fingerprint`` (16 hex digits), ``component_id`` (the smallest ``doc_id`` reachable over links),
+    ``text_hash`` (64 bits, NULL text: a constant) and ``kept``, true for the one document that
+    stands for its group. Texts without words, NULL ones included, all have
     fingerprint zero and so are copies of each other. A NULL ``doc_id`` takes part in a group, and
     stands for it only if all its ids are NULL. Repeated rows share one verdict. An empty table
     gives no rows.
@@ -187,8 +187,8 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: i
     firsts = grouped.groupBy("component").agg(F.min("first").alias("stands"))
     return (
         rows.join(grouped.join(firsts, "component").select("print", "stands"), "print")
-        .select("doc_id", "text_hash", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"),
-                F.col("stands.doc_id").alias("component_id"),
+        .select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"),
+                F.col("stands.doc_id").alias("component_id"), "text_hash",
                 (F.col("doc_id").eqNullSafe(F.col("stands.doc_id"))
                  & (F.col("text_hash") == F.col("stands.text_hash"))).alias("kept"))
     )
