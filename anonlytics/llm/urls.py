@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anonlytics.settings import new_job_dir
+from anonlytics.sources.sinks import materialize
 
 # Host and path prefix -> whether pages below are allowed.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -117,7 +118,9 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, labelled: DataFr
     labelled = labelled_urls(pages.sparkSession) if labelled is None else labelled
     labelled = labelled.select(host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "verdict").distinct()
     share = min(1.0, TRAINING_URLS / max(1, labelled.count()))
-    model = fit_url_model(labelled.where(F.pmod(F.xxhash64("host", "path"), F.lit(1_000_000)) < int(share * 1_000_000)))
+    sample = labelled.where(F.pmod(F.xxhash64("host", "path"), F.lit(1_000_000)) < int(share * 1_000_000))
+    # Fitting passes over the sample many times; it is small, so each pass should be one task.
+    model = fit_url_model(materialize(sample.repartition(1), new_job_dir(pages.sparkSession, "url_sample")))
     if model is None:
         return ruled.withColumn("verdict", F.coalesce("verdict", F.lit("allow")))
     judged = model.transform(_grams(ruled))
