@@ -101,54 +101,54 @@ def snapshot_at(spark: SparkSession, root: str, seq: int) -> DataFrame:
     return layers if len(paths) == 1 else merge_by_key(layers)
 
 
+def _write_deltas(landing: DataFrame, numbers: dict[int, int], folder: str) -> None:
+    """Write each batch's winners, one row per id, to ``folder/delta=<number>``; one pass over ``landing`` for all batches."""
+    numbered = landing.sparkSession.createDataFrame(list(numbers.items()), "batch_id long, delta int")
+    rows = landing.where(F.col("batch_id").between(min(numbers), max(numbers))).join(F.broadcast(numbered), "batch_id")
+    winners = merge_by_key(rows.select(*landing.columns, "delta"), ("delta", "id"))
+    # Rows of a batch come together, so that it has few files; a large batch is still split over several tasks.
+    (
+        winners.hint("rebalance", "delta").write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("delta")
+        .parquet(folder)
+    )
+
+
 def upsert_batches_into(spark: SparkSession, landing: DataFrame, root: str, stop_after: int | None = None,
                         compact_every: int = 8) -> DataFrame:
     """Apply landing batches in order as newest-wins upserts into a layered snapshot.
 
-    Applying batch number k writes only that batch's winners, one row per id, to
-    ``root/snapshot/delta=k`` and then appends the batch to the ``root/applied``
-    log, so a batch costs work in proportion to its own rows, not to the snapshot.
-    Every ``compact_every`` batches the base and its deltas are merged into a new base ``root/snapshot/base=k``; readers pick only
+    Batch number k adds only its own winners, one row per id, as ``root/snapshot/delta=k``. The
+    deltas of all batches that a call applies are written in one pass over ``landing``, so its work grows with the
+    rows and not with rows times batches. Then the batches are appended to the ``root/applied`` log one by
+    one; the snapshot after each of them is the base and the deltas up to its number. A call that passes a multiple of
+    ``compact_every`` merges them into a new base ``root/snapshot/base=k`` at its end; readers pick only
     bases whose write committed. A restart reads the log and resumes at the first
     unapplied batch; an applied batch is never applied again, and no folder that a
     snapshot is read from is ever rewritten. ``stop_after`` applies at most that
-    many batches in this call (to stop between batches). Bases and deltas this call
+    many batches in this call (to stop between batches). Deltas this call
     wrote are removed once a newer base covers them.
     """
-    order = batch_order(landing)
     done = applied_batches(spark, root)
     done_ids = {b for _, b in done}
-    seq = done[-1][0] if done else 0
-    applied_now = 0
-    written: list[str] = []
-
-    def compact() -> None:
-        target = f"{root}/snapshot/base={seq}"
-        if is_written(spark, target):
-            return
-        snapshot_at(spark, root, seq).write.mode("overwrite").parquet(target)
-        for path in written:
-            remove_written(spark, path)
-        written.clear()
-        written.append(target)
-        log.info("compacted the staging snapshot at batch number %d", seq)
-
-    for batch_id in order:
-        if batch_id in done_ids:
-            continue
-        if stop_after is not None and applied_now >= stop_after:
-            break
-        seq += 1
-        delta = f"{root}/snapshot/delta={seq}"
-        merge_by_key(landing.where(F.col("batch_id") == batch_id)).write.mode("overwrite").parquet(delta)
-        _mark_applied(spark, root, seq, batch_id)
-        written.append(delta)
-        applied_now += 1
-        log.info("applied batch %s as batch number %d", batch_id, seq)
-        if seq % max(compact_every, 1) == 0:
-            compact()
+    before = done[-1][0] if done else 0
+    new = [b for b in batch_order(landing) if b not in done_ids][:stop_after]
+    numbers = {batch_id: before + i for i, batch_id in enumerate(new, 1)}
+    seq = before + len(new)
     if seq == 0:
         return spark.createDataFrame([], landing.schema)
+    if new:
+        _write_deltas(landing, numbers, f"{root}/snapshot")
+    for batch_id, number in numbers.items():
+        _mark_applied(spark, root, number, batch_id)
+        log.info("applied batch %s as batch number %d", batch_id, number)
+    every = max(compact_every, 1)
+    if seq // every > before // every:
+        snapshot_at(spark, root, seq).write.mode("overwrite").parquet(f"{root}/snapshot/base={seq}")
+        for number in numbers.values():
+            remove_written(spark, f"{root}/snapshot/delta={number}")
+        log.info("compacted the staging snapshot at batch number %d", seq)
     return snapshot_at(spark, root, seq)
 
 

@@ -121,3 +121,21 @@ def test_upsert_resume_picks_up_batches_landed_later(spark, persons, scratch_dir
     L.upsert_batches_into(spark, early, root)
     final = L.upsert_batches_into(spark, persons, root)
     assert _multiset(final) == _multiset(merge_by_key(persons))
+
+
+def test_many_batches_need_no_more_jobs_than_few(spark, scratch_dir):
+    # Made up: 60 batches, each with a new person and a newer row of person 0.
+    stamp = "timestamp'2025-01-01' + make_interval(0, 0, 0, 0, id)"
+    batches = spark.range(60).selectExpr(
+        "explode(array(0L, id + 1)) AS id", "id AS batch_id", f"{stamp} AS extracted_ts", f"{stamp} AS loaded_ts",
+        "'f' AS source_file", "concat(id, '@x.test') AS email")
+    jobs = {}
+    for n in (3, 60):
+        spark.sparkContext.setJobGroup(f"upsert {n}", "")
+        got = L.upsert_batches_into(spark, batches.where(F.col("batch_id") < n), f"{scratch_dir}/{n}", compact_every=100)
+        assert {(r["id"], r["email"]) for r in got.collect()} == {(0, f"{n - 1}@x.test"), *((i + 1, f"{i}@x.test") for i in range(n))}
+        jobs[n] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"upsert {n}"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[60] <= jobs[3] + 5
+    seventh = L.snapshot_at(spark, f"{scratch_dir}/60", 7)
+    assert seventh.count() == 8 and seventh.where("id = 0").first()["email"] == "6@x.test"
