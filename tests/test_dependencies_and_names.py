@@ -9,7 +9,8 @@ from itertools import combinations
 
 import pytest
 
-from anonlytics.operators.dependencies import plain_values
+from anonlytics.operators import dependencies
+from anonlytics.operators.dependencies import check_rules, find_rules, plain_values
 from anonlytics.operators.landing import merge_by_key
 from anonlytics.operators.name_repair import repair_names
 from anonlytics.plans.staging import consistency_rules
@@ -45,6 +46,25 @@ def test_rules_match_checking_all_of_them(spark, data_root, folder):
     assert len(found) == len(expected) and (("address_country_code",), "address_country") in expected
 
 
+def test_parts_of_the_groups_rule_out_only_what_does_not_hold(spark, monkeypatch):
+    values = spark.range(20_000).selectExpr(
+        "string(pmod(hash(id), 200)) AS city", "string(pmod(hash(id), 200) div 10) AS country", "string(pmod(hash(id, 1), 150)) AS street",
+        "string(pmod(hash(id, 2), 90)) AS name", "CASE WHEN id % 9 > 0 THEN string(pmod(hash(id, 3), 300)) END AS phone").cache()
+    counted = []
+
+    def count(values, rules, parts=1):
+        counted.append((parts, len(rules)))
+        return check_rules(values, rules, parts)
+
+    monkeypatch.setattr(dependencies, "check_rules", count)
+    expected = all_rules([r.asDict() for r in values.collect()], sorted(values.columns))
+    found = {(tuple(r["determinant"].split(",")), r["dependent"]): (r["rows"], r["groups"], r["exceptions"])
+             for r in find_rules(values, part_rows=2000).collect()}
+    assert found == expected and (("city",), "country") in expected
+    # Only rules that pass in a part are counted over all rows.
+    assert sum(n for parts, n in counted if parts == 1) < sum(n for parts, n in counted if parts > 1) / 3
+
+
 def edits(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
