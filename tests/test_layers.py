@@ -48,3 +48,16 @@ def test_later_runs_add_only_the_changes_of_new_batches(spark, data_root, scratc
     add_staging_changes(landing.where(early), path)
     assert _rows(add_staging_changes(landing, path)) == _rows(staging_changes(landing))
     assert _rows(add_staging_changes(landing, path)) == _rows(staging_changes(landing))
+
+
+def test_many_batches_load_with_as_many_jobs_as_one(spark, data_root, scratch_dir):
+    landing, codes, rules = (spark.read.parquet(os.path.join(data_root, "sf0.001", f"{t}.parquet"))
+                             for t in ("person_landing", "country_codes", "quality_rules"))
+    jobs, marts = {}, {}
+    for n in (1, 40):
+        spark.sparkContext.setJobGroup(f"layers {n}", "")
+        # All rows of a person stay in one batch, so the mart is the same.
+        marts[n] = _rows(load_layers(landing.withColumn("batch_id", F.col("id") % n), codes, rules, f"{scratch_dir}/{n}"))
+        jobs[n] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"layers {n}"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert marts[1] == marts[40] and jobs[40] <= jobs[1] + 10
