@@ -43,3 +43,5 @@ def test_hot_id_history_matches_brute_force(spark, scratch_dir):
     naive = [(a, b, c, d, e.astimezone(UTC).replace(tzinfo=None), f.astimezone(UTC).replace(tzinfo=None) if f else None, g)
              for a, b, c, d, e, f, g in _brute_force(rows)]
     assert norm == sorted(naive, key=repr)
+    # Versions are numbered without the tracked columns, which may be wide.
+    assert not {"email", "phone"} & set(spark.read.parquet(f"{scratch_dir}/work/starts").columns)
