@@ -1,7 +1,7 @@
 """The whole load as one job: landing, staging, quarantine, standardized persons, quality and mart.
 
-Every run writes its tables as a new version ``v=<n>``; the mart comes last, so a run that
-fails leaves the last mart as it was.
+Every run that finds new batches writes a new staging snapshot, and every run its other tables as a
+new version ``v=<n>``; the mart comes last, so a run that fails leaves the last mart as it was.
 """
 
 from __future__ import annotations
@@ -32,7 +32,8 @@ def load_layers(landing: DataFrame, codes: DataFrame, rules: DataFrame, root: st
     """
     spark = landing.sparkSession
     version = f"v={max(committed_versions(spark, f'{root}/mart'), default=0) + 1}"
-    staged = materialize(upsert_batches_into(spark, landing, f"{root}/batches"), f"{root}/staging/{version}")
+    # Compacted in every run, so that the snapshot is a table and needs no copy.
+    staged = upsert_batches_into(spark, landing, f"{root}/staging", compact_every=1)
 
     tagged = staged.withColumn("reason", birthday_verdict("birthday", as_of))
     rejected = F.col("reason").isin("malformed", "future")

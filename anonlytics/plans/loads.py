@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,20 +21,12 @@ from anonlytics.plans.demographics import anonymized_flat
 from anonlytics.settings import DEFAULT_AS_OF, DEFAULT_RUN_TS, new_job_dir
 from anonlytics.sources.landing import land_json as land_json_files
 from anonlytics.sources.landing import read_landed_json
-from anonlytics.sources.sinks import is_written, path_exists, remove_written
+from anonlytics.sources.sinks import folder_names, is_written, path_exists, remove_written, write_table
 from anonlytics.sources.tables import read_persons
 
 log = logging.getLogger(__name__)
 
 
-# ---------------------------------------------------------------- file-system helpers
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
-
-
 # ---------------------------------------------------------------- landing JSON
 
 def land_json(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -59,24 +52,20 @@ def batch_order(landing: DataFrame) -> list[int]:
 def applied_batches(spark: SparkSession, root: str) -> list[tuple[int, int]]:
     """(sequence, batch_id) of the batches already applied under ``root``, in order.
 
-    The log is one empty marker file per applied batch, ``seq=<n>.batch=<id>``,
-    created only after that batch's snapshot is complete.
+    The log has one small table per call that applied batches, ``from=<first sequence>``,
+    written only after their snapshots are complete.
     """
-    fs, base = _fs(spark, f"{root}/applied")
-    if not fs.exists(base):
+    if not path_exists(spark, f"{root}/applied"):
         return []
-    out = []
-    for status in fs.listStatus(base):
-        name = status.getPath().getName()
-        if name.startswith("seq="):
-            seq, batch = name.split(".", 1)
-            out.append((int(seq[4:]), int(batch[6:])))
-    return sorted(out)
+    rows = spark.read.schema("seq long, batch_id long").parquet(f"{root}/applied").select("seq", "batch_id").collect()
+    return sorted((r["seq"], r["batch_id"]) for r in rows)
 
 
-def _mark_applied(spark: SparkSession, root: str, seq: int, batch_id: int) -> None:
-    fs, marker = _fs(spark, f"{root}/applied/seq={seq}.batch={batch_id}")
-    fs.create(marker, True).close()
+def _written_layers(spark: SparkSession, root: str, kind: str, seq: int) -> list[int]:
+    """Numbers up to ``seq`` of the complete folders ``root/snapshot/<kind>=<number>``, ascending."""
+    names = [n for n in folder_names(spark, f"{root}/snapshot") if n.startswith(f"{kind}=")]
+    numbers = sorted(int(n.split("=")[1]) for n in names)
+    return [n for n in numbers if n <= seq and is_written(spark, f"{root}/snapshot/{kind}={n}")]
 
 
 def snapshot_at(spark: SparkSession, root: str, seq: int) -> DataFrame:
@@ -87,45 +76,35 @@ def snapshot_at(spark: SparkSession, root: str, seq: int) -> DataFrame:
     order, so newest-wins over base and deltas gives the same rows as applying the
     batches one after another.
     """
-    fs, base_dir = _fs(spark, f"{root}/snapshot")
-    bases = []
-    if fs.exists(base_dir):
-        for st in fs.listStatus(base_dir):
-            name = st.getPath().getName()
-            if name.startswith("base=") and int(name[5:]) <= seq and is_written(spark, f"{root}/snapshot/{name}"):
-                bases.append(int(name[5:]))
-    base = max(bases, default=0)
-    paths = [f"{root}/snapshot/base={base}"] if base else []
-    paths += [f"{root}/snapshot/delta={k}" for k in range(base + 1, seq + 1)]
-    layers = spark.read.parquet(*paths)
-    return layers if len(paths) == 1 else merge_by_key(layers)
+    base = max(_written_layers(spark, root, "base", seq), default=0)
+    layers = [spark.read.parquet(f"{root}/snapshot/base={base}")] if base else []
+    # A call that was stopped before it logged its batches may have left deltas that a later call wrote anew.
+    starts = _written_layers(spark, root, "deltas", seq)
+    for first, following in zip(starts, [*starts[1:], seq + 1]):
+        if following > base + 1:
+            deltas = spark.read.parquet(f"{root}/snapshot/deltas={first}")
+            layers.append(deltas.where(F.col("delta").between(base + 1, following - 1)).drop("delta"))
+    return layers[0] if base and len(layers) == 1 else merge_by_key(reduce(DataFrame.unionByName, layers))
 
 
 def _write_deltas(landing: DataFrame, numbers: dict[int, int], folder: str) -> None:
-    """Write each batch's winners, one row per id, to ``folder/delta=<number>``; one pass over ``landing`` for all batches."""
-    numbered = landing.sparkSession.createDataFrame(list(numbers.items()), "batch_id long, delta int")
+    """Write each batch's winners, one row per id, with the batch's number as ``delta``; one pass over ``landing``."""
+    numbered = landing.sparkSession.createDataFrame(list(numbers.items()), "batch_id long, delta long")
     rows = landing.where(F.col("batch_id").between(min(numbers), max(numbers))).join(F.broadcast(numbered), "batch_id")
-    winners = merge_by_key(rows.select(*landing.columns, "delta"), ("delta", "id"))
-    # Rows of a batch come together, so that it has few files; a large batch is still split over several tasks.
-    (
-        winners.hint("rebalance", "delta").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("delta")
-        .parquet(folder)
-    )
+    write_table(merge_by_key(rows.select(*landing.columns, "delta"), ("delta", "id")), folder)
 
 
 def upsert_batches_into(spark: SparkSession, landing: DataFrame, root: str, stop_after: int | None = None,
                         compact_every: int = 8) -> DataFrame:
     """Apply landing batches in order as newest-wins upserts into a layered snapshot.
 
-    Batch number k adds only its own winners, one row per id, as ``root/snapshot/delta=k``. The
-    deltas of all batches that a call applies are written in one pass over ``landing``, so its work grows with the
-    rows and not with rows times batches. Then the batches are appended to the ``root/applied`` log one by
-    one; the snapshot after each of them is the base and the deltas up to its number. A call that passes a multiple of
-    ``compact_every`` merges them into a new base ``root/snapshot/base=k`` at its end; readers pick only
-    bases whose write committed. A restart reads the log and resumes at the first
-    unapplied batch; an applied batch is never applied again, and no folder that a
+    Batch number k adds only its own winners, one row per id, as delta k. The deltas of all batches that a
+    call applies are written in one pass over ``landing`` to one table, ``root/snapshot/deltas=<first number>``, so
+    neither its work nor its files grow with the number of batches. Then the batches are appended to the
+    ``root/applied`` log; the snapshot after each of them is the base and the deltas up to its number. Once a
+    multiple of ``compact_every`` has passed since the last base, a call merges all into a new base
+    ``root/snapshot/base=k`` at its end; readers pick only bases whose write committed. A restart reads the log and
+    resumes at the first unapplied batch; an applied batch is never applied again, and no folder that a
     snapshot is read from is ever rewritten. ``stop_after`` applies at most that
     many batches in this call (to stop between batches). Deltas this call
     wrote are removed once a newer base covers them.
@@ -135,19 +114,19 @@ def upsert_batches_into(spark: SparkSession, landing: DataFrame, root: str, stop
     before = done[-1][0] if done else 0
     new = [b for b in batch_order(landing) if b not in done_ids][:stop_after]
     numbers = {batch_id: before + i for i, batch_id in enumerate(new, 1)}
-    seq = before + len(new)
+    seq, deltas = before + len(new), f"{root}/snapshot/deltas={before + 1}"
     if seq == 0:
         return spark.createDataFrame([], landing.schema)
     if new:
-        _write_deltas(landing, numbers, f"{root}/snapshot")
-    for batch_id, number in numbers.items():
-        _mark_applied(spark, root, number, batch_id)
-        log.info("applied batch %s as batch number %d", batch_id, number)
+        _write_deltas(landing, numbers, deltas)
+        record = spark.createDataFrame([(n, b) for b, n in numbers.items()], "seq long, batch_id long")
+        write_table(record.coalesce(1), f"{root}/applied/from={before + 1}")
+        log.info("applied %d batches as numbers %d to %d", len(new), before + 1, seq)
     every = max(compact_every, 1)
-    if seq // every > before // every:
-        snapshot_at(spark, root, seq).write.mode("overwrite").parquet(f"{root}/snapshot/base={seq}")
-        for number in numbers.values():
-            remove_written(spark, f"{root}/snapshot/delta={number}")
+    if seq // every > max(_written_layers(spark, root, "base", seq), default=0) // every:
+        write_table(snapshot_at(spark, root, seq), f"{root}/snapshot/base={seq}")
+        if new:
+            remove_written(spark, deltas)
         log.info("compacted the staging snapshot at batch number %d", seq)
     return snapshot_at(spark, root, seq)
 

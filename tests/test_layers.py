@@ -61,3 +61,12 @@ def test_many_batches_load_with_as_many_jobs_as_one(spark, data_root, scratch_di
         jobs[n] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"layers {n}"))
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert marts[1] == marts[40] and jobs[40] <= jobs[1] + 10
+
+
+def test_staging_is_written_once_and_kept_without_new_batches(spark, data_root, scratch_dir):
+    landing, codes, rules = (spark.read.parquet(os.path.join(data_root, "sf0.001", f"{t}.parquet"))
+                             for t in ("person_landing", "country_codes", "quality_rules"))
+    for _ in range(2):
+        load_layers(landing, codes, rules, scratch_dir)
+        assert os.listdir(f"{scratch_dir}/staging/snapshot") == [f"base={len(batch_order(landing))}"]
+    assert sorted(os.listdir(scratch_dir)) == ["mart", "persons", "quality", "quarantine", "staging"]

@@ -139,3 +139,21 @@ def test_many_batches_need_no_more_jobs_than_few(spark, scratch_dir):
     assert jobs[60] <= jobs[3] + 5
     seventh = L.snapshot_at(spark, f"{scratch_dir}/60", 7)
     assert seventh.count() == 8 and seventh.where("id = 0").first()["email"] == "6@x.test"
+
+
+def test_many_batches_are_written_as_one_table(spark, persons, scratch_dir):
+    root = f"{scratch_dir}/staging"
+    # Deltas that a stopped call left without logging their batches count for nothing.
+    L._write_deltas(persons, {b: i for i, b in enumerate(reversed(L.batch_order(persons)), 1)}, f"{root}/snapshot/deltas=1")
+    L.upsert_batches_into(spark, persons, root, stop_after=2, compact_every=100)
+    L._write_deltas(persons, {b: i for i, b in enumerate(L.batch_order(persons)[3:], 3)}, f"{root}/snapshot/deltas=3")
+    final = L.upsert_batches_into(spark, persons, root, compact_every=100)
+    assert sorted(os.listdir(f"{root}/snapshot")) == ["deltas=1", "deltas=3"]
+    assert _multiset(final) == _multiset(merge_by_key(persons))
+    for n in (1, 3):
+        assert _multiset(L.snapshot_at(spark, root, n)) == _multiset(merge_by_key(persons.where(F.col("batch_id").isin(L.batch_order(persons)[:n]))))
+    compacted = L.upsert_batches_into(spark, persons, root, compact_every=1)
+    assert f"base={len(L.batch_order(persons))}" in os.listdir(f"{root}/snapshot")
+    assert _multiset(compacted) == _multiset(final)
+    L.upsert_batches_into(spark, persons, f"{root}/at_once", compact_every=1)
+    assert os.listdir(f"{root}/at_once/snapshot") == [f"base={len(L.batch_order(persons))}"]
