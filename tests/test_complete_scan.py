@@ -41,6 +41,15 @@ def test_every_person_comes_once_whatever_the_windows(spark, scratch_dir, interv
     assert sum(c["persons"] for c in calls if not c["full"] or c["window_start"] == c["window_end"]) == len(expected())
 
 
+def test_few_answers_are_fetched_in_vain(spark, scratch_dir):
+    scan = scan_completely(spark, fetcher(fake_api.capped_pages), START, END, scratch_dir, page_limit=10, interval_days=64)
+    calls = scan.calls.collect()
+    in_vain = [c for c in calls if c["full"] and c["window_start"] < c["window_end"]]
+    assert in_vain and 3 * len(in_vain) < len(calls)
+    days = sorted(d for c in calls if c not in in_vain for d in range(c["window_start"].toordinal(), c["window_end"].toordinal() + 1))
+    assert days == list(range(START.toordinal(), END.toordinal() + 1))
+
+
 def test_a_scan_goes_on_after_the_api_was_down(spark, scratch_dir):
     run = functools.partial(scan_completely, spark, start=START, end=END, work_dir=scratch_dir, page_limit=10, interval_days=61)
     with pytest.raises(IncompleteScan):

@@ -85,6 +85,7 @@ def test_upsert_layers_compact_and_resume_across_a_base(spark, persons, scratch_
     layers = sorted(os.listdir(f"{root}/snapshot"))
     assert f"base={last}" in layers
     assert not [d for d in layers if d.startswith("delta=") and int(d[6:]) > 3]
+    assert "deltas=4" not in layers
 
 
 def test_incremental_append_uses_target_cursor(spark, persons, scratch_dir):
