@@ -16,9 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from anonlytics.operators.joins import fits_broadcast
 from anonlytics.sources.landing import CORRUPT, JSON_TIMESTAMP_FORMAT, relative_path
 from anonlytics.sources.sinks import folder_names, is_written
 
+# Up to so many ids, or files, are sent to every task, so that the layers need not be shuffled.
+SMALL = 2_000_000
+
 
 @dataclass
 class Erasure:
@@ -48,6 +52,18 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
     return lines.select("value", relative_path(F.col("_metadata.file_path"), root).alias("source_file"))
 
 
+def _parsed(lines: DataFrame, schema: T.StructType | str, options: dict[str, str] | None = None) -> DataFrame:
+    """``lines`` with the fields of ``schema`` as further columns.
+
+    As a generator's output the record is parsed once, however many filters and columns use it.
+    """
+    return lines.select("*", F.inline(F.array(F.from_json("value", schema, options))))
+
+
+def _sent_if_small(side: DataFrame) -> DataFrame:
+    return F.broadcast(side) if fits_broadcast(side, SMALL) else side
+
+
 def leave_out_erased(rows: DataFrame, erased: DataFrame) -> DataFrame:
     """``rows`` without those of erased persons; rows without an ``id`` stay."""
     return rows.join(erased, "id", "left_anti").select(*rows.columns)
@@ -67,18 +83,28 @@ def erase_persons(landing_root: str, staging: DataFrame, history: DataFrame, req
         return spark.read.parquet(_once(spark, f"{out_dir}/{name}", lambda folder: rows().write.parquet(folder)))
 
     erased = table("erased", lambda: requests.where("id is not null").select(F.col("id").cast("long").alias("id")).distinct())
-    lines = _lines(spark, landing_root).withColumn("id", F.from_json("value", "id long")["id"])
-    superseded = table("superseded", lambda: lines.join(erased, "id", "left_semi").groupBy("source_file")
+    few_persons = fits_broadcast(erased, SMALL)
+    erased_ids = F.broadcast(erased) if few_persons else erased
+    lines = _parsed(_lines(spark, landing_root), "id long")
+    superseded = table("superseded", lambda: lines.join(erased_ids, "id", "left_semi").groupBy("source_file")
                        .agg(F.count("*").alias("rows_removed")))
-    rewritten = _once(spark, f"{out_dir}/landing", lambda folder: (
-        lines.join(superseded, "source_file", "left_semi").join(erased, "id", "left_anti").select("value", "source_file")
-        .repartition("source_file").write.partitionBy("source_file").option("compression", "gzip").text(folder)))
-    clean = {name: table(name, lambda: leave_out_erased(layer, erased)) for name, layer in (("staging", staging), ("history", history))}
+
+    def write_landing(folder: str) -> None:
+        few_files = fits_broadcast(superseded, SMALL)
+        kept = lines.join(F.broadcast(superseded) if few_files else superseded, "source_file", "left_semi")
+        kept = kept.join(erased_ids, "id", "left_anti").select("value", "source_file")
+        # Without a shuffle the lines of a file are still in the task that read them.
+        if not (few_persons and few_files):
+            kept = kept.repartition("source_file")
+        kept.write.partitionBy("source_file").option("compression", "gzip").text(folder)
+
+    rewritten = _once(spark, f"{out_dir}/landing", write_landing)
+    clean = {name: table(name, lambda: leave_out_erased(layer, erased_ids)) for name, layer in (("staging", staging), ("history", history))}
 
     def removed() -> DataFrame:
         counts = superseded.select(F.lit("landing").alias("layer"), F.coalesce(F.sum("rows_removed"), F.lit(0)).alias("rows_removed"))
         for name, layer in (("staging", staging), ("history", history)):
-            counts = counts.union(layer.join(erased, "id", "left_semi").agg(F.count("*").alias("n")).select(F.lit(name), "n"))
+            counts = counts.union(layer.join(erased_ids, "id", "left_semi").agg(F.count("*").alias("n")).select(F.lit(name), "n"))
         return counts
 
     return Erasure(clean["staging"], clean["history"], superseded, table("log", removed), erased, rewritten)
@@ -90,11 +116,10 @@ def remaining_rows(spark: SparkSession, landing_root: str, erasure: Erasure, sch
     The result is the same before and after the superseded files are deleted, and when one of
     them, or another file with erased persons, is landed again. Lines that are not JSON are left out.
     """
-    lines = _lines(spark, landing_root).join(erasure.superseded, "source_file", "left_anti").select("value", "source_file")
+    lines = _lines(spark, landing_root).join(_sent_if_small(erasure.superseded), "source_file", "left_anti").select("value", "source_file")
     if any(name.startswith("source_file=") for name in folder_names(spark, erasure.rewritten)):
         lines = lines.union(spark.read.schema("value string, source_file string").text(erasure.rewritten))
     fields = [f for f in schema.fields if f.name != "source_file"]
-    record = F.from_json("value", T.StructType([*fields, T.StructField(CORRUPT, T.StringType())]),
-                         {"columnNameOfCorruptRecord": CORRUPT, "timestampFormat": JSON_TIMESTAMP_FORMAT})
-    rows = lines.where(F.trim("value") != "").select(record.alias("record"), "source_file").where(F.col("record")[CORRUPT].isNull())
-    return leave_out_erased(rows.select("record.*", "source_file").select(*schema.names), erasure.erased)
+    record = T.StructType([*fields, T.StructField(CORRUPT, T.StringType())])
+    rows = _parsed(lines.where(F.trim("value") != ""), record, {"columnNameOfCorruptRecord": CORRUPT, "timestampFormat": JSON_TIMESTAMP_FORMAT})
+    return leave_out_erased(rows.where(F.col(CORRUPT).isNull()).select(*schema.names), _sent_if_small(erasure.erased))

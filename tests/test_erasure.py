@@ -64,3 +64,12 @@ def test_requests_of_unknown_persons_change_nothing(spark, tmp_path):
     done = erase_persons(str(tmp_path / "files"), table, table, spark.createDataFrame([(7,)], "id long"), str(tmp_path / "out"))
     assert found(remaining_rows(spark, str(tmp_path / "files"), done, SCHEMA)) == [(5, "a@b.test", "a.json.gz")]
     assert {r["rows_removed"] for r in done.log.collect()} == {0} and done.superseded.count() == 0
+
+
+def test_each_remaining_line_is_parsed_once(spark, tmp_path):
+    land(tmp_path / "files", "a.json.gz", {"id": 5, "email": "a@b.test"}, {"id": 7, "email": "c@d.test"})
+    table = spark.createDataFrame([], "id long, email string")
+    done = erase_persons(str(tmp_path / "files"), table, table, spark.createDataFrame([(7,)], "id long"), str(tmp_path / "out"))
+    rows = remaining_rows(spark, str(tmp_path / "files"), done, SCHEMA)
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+    assert found(rows) == [(5, "a@b.test", "a.json.gz")]
