@@ -8,12 +8,16 @@ No pair of records is ever built. How many pairs agree in exactly which fields f
 sizes of the groups that share the values of each set of fields, for all pairs of the table. Learned
 weights then say which sets of fields suffice for a link, and all records of such a group are tied to
 one of them. Groups may be of any size.
+
+Most records have an e-mail address and a phone number of their own. Sets with such a field are only
+looked up for the few records that share its value; for all others they can hold no pair.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,12 +61,47 @@ def _value_groups(profiles: DataFrame, names: list[str], sets: list[int]) -> Dat
     return profiles.select("profile", "rows", "present", F.inline(F.array_compact(F.array(*keys))))
 
 
-def agreement_counts(groups: DataFrame, fields: int, rows: int) -> list[int]:
+def _candidates(profiles: DataFrame, names: list[str], total: int, work_dir: str) -> list[tuple[DataFrame, list[int]]]:
+    """Sets of fields, each once, with the profiles that may share their values there with another profile."""
+    values = [F.col(n) for n in names]
+    shared = materialize(_value_groups(profiles, names, [1 << i for i in range(len(names))]).groupBy("fields", "values")
+                         .agg(F.count("*").alias("n")).where("n > 1"), f"{work_dir}/shared")
+    sharing = {r["fields"]: r["n"] for r in shared.groupBy("fields").agg(F.sum("n").alias("n")).collect()}
+    left, found = list(range(1, 1 << len(names))), []
+    for field in sorted((1 << i for i in range(len(names))), key=lambda f: sharing.get(f, 0)):
+        if 2 * sharing.get(field, 0) > total:
+            break
+        common = shared.where(F.col("fields") == field).select("values")
+        some = profiles.join(common, _combined(values, field) == common["values"], "left_semi")
+        found.append((materialize(some, f"{work_dir}/sharing={field}"), [s for s in left if s & field]))
+        left = [s for s in left if not s & field]
+    return [*found, (profiles, left)]
+
+
+def _candidate_groups(candidates: list[tuple[DataFrame, list[int]]], names: list[str], wanted: list[int]) -> DataFrame:
+    chosen = [(some, [s for s in sets if s in wanted]) for some, sets in candidates]
+    return reduce(DataFrame.union, (_value_groups(some, names, sets) for some, sets in chosen if sets))
+
+
+def _repeats(profiles: DataFrame) -> dict[int, int]:
+    """Pairs of rows with one profile, by the fields that it has."""
+    n = F.col("rows").cast("decimal(38,0)")
+    return {r["present"]: int(r["n"]) // 2 for r in profiles.groupBy("present").agg(F.sum(n * (n - 1)).alias("n")).collect()}
+
+
+def agreement_counts(profiles: DataFrame, candidates: list[tuple[DataFrame, list[int]]], names: list[str], rows: int) -> list[int]:
     """For each set of fields, the pairs of rows that agree in exactly these fields."""
-    same = groups.groupBy("fields", "values").agg(F.sum("rows").cast("decimal(38,0)").alias("n"))
+    fields = len(names)
     pairs = [0] * (1 << fields)
+    repeats = _repeats(profiles)
+    for some, sets in candidates:
+        counted = repeats if some is profiles else _repeats(some)
+        for s in sets:
+            pairs[s] = sum(n - counted.get(present, 0) for present, n in repeats.items() if present & s == s)
+    same = _candidate_groups(candidates, names, list(range(1, 1 << fields))).groupBy("fields", "values").agg(
+        F.sum("rows").cast("decimal(38,0)").alias("n"))
     for r in same.groupBy("fields").agg(F.sum(F.col("n") * (F.col("n") - 1)).alias("n")).collect():
-        pairs[r["fields"]] = int(r["n"]) // 2
+        pairs[r["fields"]] += int(r["n"]) // 2
     pairs[0] = rows * (rows - 1) // 2
     # Pairs that agree in at least a set include those that agree in more fields; take these off, field by field.
     for i in range(fields):
@@ -115,16 +154,19 @@ def link_records(df: DataFrame, work_dir: str, names: tuple[str, ...] = FIELDS,
     """
     spark, every = df.sparkSession, (1 << len(names)) - 1
     plain = [F.lower(trim_white_space(F.col(f"`{n}`").cast("string"))) for n in names]
+    plain = [F.when(v != "", v) for v in plain]
     columns = [f"value_{i}" for i in range(len(names))]
-    rows = materialize(df.select("*", F.monotonically_increasing_id().alias("row_no"), *(
-        F.when(v != "", v).alias(c) for v, c in zip(plain, columns))), f"{work_dir}/rows")
-    has = sum((F.col(c).isNotNull().cast("int") * (1 << i) for i, c in enumerate(columns)), F.lit(0))
-    profile = F.xxhash64(has, *columns)
-    profiles = materialize(rows.groupBy(profile.alias("profile"), has.alias("present"), *columns).agg(F.count("*").alias("rows")),
-                           f"{work_dir}/profiles")
-    totals = profiles.agg(F.sum("rows").alias("rows"), *(F.sum(F.when(F.col(c).isNotNull(), F.col("rows"))).alias(c) for c in columns)).first()
+    has = sum((v.isNotNull().cast("int") * (1 << i) for i, v in enumerate(plain)), F.lit(0))
+    profile = F.xxhash64(has, *plain)
+    # Hashes stand for the values, which are longer.
+    profiles = materialize(
+        df.groupBy(profile.alias("profile"), has.alias("present"), *(F.when(v.isNotNull(), F.xxhash64(v)).alias(c) for v, c in zip(plain, columns)))
+        .agg(F.count("*").alias("rows")), f"{work_dir}/profiles")
+    totals = profiles.agg(F.sum("rows").alias("rows"), F.count("*").alias("profiles"),
+                          *(F.sum(F.when(F.col(c).isNotNull(), F.col("rows"))).alias(c) for c in columns)).first()
     n = totals["rows"] or 0
-    counts = agreement_counts(_value_groups(profiles, columns, list(range(1, every + 1))), len(names), n)
+    candidates = _candidates(profiles, columns, totals["profiles"], work_dir)
+    counts = agreement_counts(profiles, candidates, columns, n)
     weights = learn_weights(counts, [(totals[c] or 0) / max(1, n) for c in columns], names)
 
     enough = {p: _sufficient(weights, p, min_probability) for p in range(every + 1)}
@@ -134,7 +176,7 @@ def link_records(df: DataFrame, work_dir: str, names: tuple[str, ...] = FIELDS,
         if sets:
             linking = F.when(F.col("present") == p, F.col("fields").isin(sets)).otherwise(linking)
     if used:
-        groups = _value_groups(profiles, columns, used)
+        groups = _candidate_groups(candidates, columns, used)
         first = materialize(groups.groupBy("fields", "values").agg(F.min("profile").alias("first"), F.count("*").alias("profiles"))
                             .where("profiles > 1").drop("profiles"), f"{work_dir}/groups")
         links = groups.where(linking).join(first, ["fields", "values"]).select("profile", "first")
@@ -143,7 +185,8 @@ def link_records(df: DataFrame, work_dir: str, names: tuple[str, ...] = FIELDS,
     persons = connected_components(links, f"{work_dir}/persons").select(F.col("id").alias("profile"), "component")
 
     telling = F.col("present").isin([p for p, sets in enough.items() if sets])
-    keyed = rows.withColumn("present", has).withColumn("profile", profile).join(persons, "profile", "left")
+    keyed = df.select("*", F.monotonically_increasing_id().alias("row_no"), has.alias("present"), profile.alias("profile")).join(
+        persons, "profile", "left")
     key = F.coalesce("component", F.when(telling, F.col("profile")).otherwise(F.xxhash64(F.lit("row"), "row_no")))
     matches = [c * weights.probability(s, every) for s, c in enumerate(counts)]
     linked = sum(m for s, m in enumerate(matches) if any(t & s == t for t in enough[every]))

@@ -72,3 +72,15 @@ def test_rows_without_evidence_stay_apart(spark, scratch_dir):
     assert weights["email"]["weight_agree"] > weights["firstname"]["weight_agree"] > 0 > weights["birthday"]["weight_differ"]
     assert weights[None]["compared_share"] == 1 and 0.9 < weights[None]["linked_share"] <= 1
     assert linkage.link_records(persons.limit(0).drop("person_key"), f"{scratch_dir}/none")[0].isEmpty()
+
+
+def test_most_records_are_not_grouped_by_values_of_their_own(spark, scratch_dir):
+    # All persons are made up for this test: each has an own e-mail address and phone number, and two of them moved.
+    rows = [(i, f"first{i % 9}", f"last{i % 13}", f"19{i % 50 + 10}-01-01", f"{i}@x.test", f"555-{i}") for i in range(200)]
+    rows += [(i, rows[i][1], "married", *rows[i][3:]) for i in (5, 6)]
+    made, group = [], linkage._value_groups
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(linkage, "_value_groups", lambda *args: made.append(group(*args)) or made[-1])
+        linkage.link_records(spark.createDataFrame(rows, SCHEMA), scratch_dir)
+    telling = "fields & 24 <> 0 AND bit_count(fields) > 1"  # e-mail or phone, and more
+    assert 0 < sum(groups.where(telling).count() for groups in made) < len(rows)
