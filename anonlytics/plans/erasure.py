@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from anonlytics.operators.joins import fits_broadcast
-from anonlytics.sources.landing import CORRUPT, JSON_TIMESTAMP_FORMAT, relative_path
+from anonlytics.sources.landing import CORRUPT, JSON_TIMESTAMP_FORMAT, few_listing_tasks, relative_path
 from anonlytics.sources.sinks import folder_names, is_written
 
 # Up to so many ids, or files, are sent to every task, so that the layers need not be shuffled.
@@ -48,7 +48,8 @@ def _once(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
     """(value, source_file) of every line in the landing files under ``root``."""
-    lines = spark.read.option("recursiveFileLookup", "true").text(root)
+    with few_listing_tasks(spark):
+        lines = spark.read.option("recursiveFileLookup", "true").text(root)
     return lines.select("value", relative_path(F.col("_metadata.file_path"), root).alias("source_file"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from anonlytics.sources.landing import CORRUPT, JSON_TIMESTAMP_FORMAT, relative_path
+from anonlytics.sources.landing import CORRUPT, JSON_TIMESTAMP_FORMAT, few_listing_tasks, relative_path
 from anonlytics.streaming.snapshots import committed_versions
 
 
@@ -33,7 +33,9 @@ def json_file_stream(spark: SparkSession, root: str, schema: T.StructType, sourc
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = relative_path(F.col("_metadata.file_path"), root)
     readable = F.col(CORRUPT).isNull()
-    return reader.json(root).select(
+    with few_listing_tasks(spark):
+        lines = reader.json(root)
+    return lines.select(
         *(path.alias(f.name) if f.name == source_col else F.when(readable, F.col(f"`{f.name}`")).alias(f.name) for f in schema.fields),
         F.col(CORRUPT).alias("bad_line"))
 
@@ -45,7 +47,8 @@ def load_json_files(lines: DataFrame, table: str, checkpoint: str) -> None:
         readable = F.col("bad_line").isNull().alias("readable")
         batch.select("*", readable).write.mode("overwrite").partitionBy("readable").parquet(f"{table}/v={epoch_id}")
 
-    lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add).trigger(availableNow=True).start().awaitTermination()
+    with few_listing_tasks(lines.sparkSession):
+        lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add).trigger(availableNow=True).start().awaitTermination()
 
 
 def _loaded(spark: SparkSession, table: str, schema: T.StructType, readable: bool) -> DataFrame:
